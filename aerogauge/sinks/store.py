@@ -70,10 +70,11 @@ class ReadingsTable:
         stored table to the partitions the batch can collide with.
         """
         new = self.new_rows(batch, processed_at).withColumn("event_date", F.to_date("event_time"))
-        new = new.checkpoint()
+        new = new.persist()
         n = new.count()
         if n:
             new.write.mode("append").partitionBy("event_date").parquet(self.path)
+        new.unpersist()
         return n
 
 
