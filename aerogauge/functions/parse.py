@@ -44,12 +44,22 @@ _ISO_DATETIME = (
 )
 
 
+# Characters of a plain decimal literal. Text made of these alone is read
+# the same way by a double cast, by a SQL TRY_CAST and by Python's float, so
+# it skips the regular expressions; anything else takes the exact path.
+_PLAIN_CHARS = "0123456789.+-eE"
+
+
+def _only_plain(text: Column) -> Column:
+    return F.length(F.translate(text, _PLAIN_CHARS, "")) == 0
+
+
 def sql_double(text: Column) -> Column:
     """Text to double as a SQL ``TRY_CAST``: surrounding white space ignored,
     a decimal literal with optional exponent and d/f suffix; anything else
     (``NA``, ``nan``, ``12abc``) is null."""
     literal = F.regexp_extract(text, _SQL_NUMBER, 1)
-    return F.when(literal != "", literal.try_cast("double"))
+    return F.when(_only_plain(text), text.try_cast("double")).when(literal != "", literal.try_cast("double"))
 
 
 def py_strip(text: Column) -> Column:
@@ -72,6 +82,7 @@ def py_float_of_stripped(s: Column) -> Column:
     infinity = F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
     return (
         F.when(s.isNull() | (s == "") | (F.upper(s) == "NA"), F.lit(None).cast("double"))
+        .when(_only_plain(s), s.try_cast("double"))
         .when(s.rlike(_PY_NUMBER), F.regexp_replace(s, "_", "").try_cast("double"))
         .when(s.rlike(_PY_SPECIAL), F.when(special == "nan", F.lit(float("nan"))).otherwise(infinity))
     )

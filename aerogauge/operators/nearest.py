@@ -5,7 +5,7 @@ cells of side ``s``. Every station within chord distance ``s`` of a point
 lies in the 27 cells around the point's cell, so once a point's k-th
 nearest candidate in that block is closer than the chord bound, no station
 outside the block can displace it. Points that cannot be certified move to
-cells four times as large in the next round; at a side of 2 one block holds the
+cells eight times as large in the next round; at a side of 2 one block holds the
 whole sphere, so every point is settled.
 
 Each round is an equi-join on cell ids. A point meets only the stations of
@@ -29,7 +29,7 @@ from aerogauge.functions.geo import haversine_km, unit_vector
 # Side of the finest cell on the unit sphere (about 25 km of chord), and the
 # factor by which cells grow from one round to the next.
 FINEST_SIDE = 2.0**-8
-GROWTH = 4.0
+GROWTH = 8.0
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerogauge.operators import geo
 from aerogauge.operators import reports as r
+from aerogauge.operators.latest import latest_per
 from aerogauge.plans.reports import SAMPLE_AS_OF
 from aerogauge.plans.results import load_gold
 from aerogauge.session import checkpoint_root, use_utc
@@ -26,15 +27,21 @@ def validate_points(spark: SparkSession, folder: str) -> DataFrame:
     return geo.validate_points(_points(spark, folder))
 
 
+def _live(g, as_of) -> DataFrame:
+    """Live stations from each station's newest hourly row: the columns they
+    need come from that row alone, so no completeness or jump join is built."""
+    return r.live_stations(latest_per(g.hourly, ["station"], "hour_ts"), as_of)
+
+
 def live_stations(spark: SparkSession, folder: str, as_of=SAMPLE_AS_OF) -> DataFrame:
     """Located stations reporting within the last three hours."""
-    return r.live_stations(_latest(spark, folder, as_of)[1], as_of)
+    return _live(load_gold(spark, folder), as_of)
 
 
 def _nearest(spark: SparkSession, folder: str, as_of):
     checkpoint_root(spark)
     g, latest = _latest(spark, folder, as_of)
-    near = geo.nearest_stations(_points(spark, folder), r.live_stations(latest, as_of))
+    near = geo.nearest_stations(_points(spark, folder), _live(g, as_of))
     return g, latest, near
 
 

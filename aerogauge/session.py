@@ -9,10 +9,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Generated methods above this many bytes of bytecode are not compiled by the
+# JIT and run interpreted; stages whose code would exceed it (the validation
+# stage, with dozens of parsing expressions) run without whole-stage code
+# generation instead, which is faster for them.
+HUGE_METHOD_LIMIT = "8000"
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """All timestamps are UTC instants; pin the session zone so that parsing
-    and formatting never depend on the machine's zone."""
+    and formatting never depend on the machine's zone. Also caps the size of
+    generated methods (see ``HUGE_METHOD_LIMIT``)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", HUGE_METHOD_LIMIT)
     return spark
 
 
@@ -27,6 +36,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.codegen.hugeMethodLimit", HUGE_METHOD_LIMIT)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
