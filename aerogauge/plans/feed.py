@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerogauge.operators import ingest, profile
-from aerogauge.session import use_utc
+from aerogauge.session import run_folder, use_utc
+from aerogauge.sinks import rawlog
 from aerogauge.sources import pages as pg
 from aerogauge.sources.tables import read_catalogue, read_feed_pages
 
@@ -25,8 +28,12 @@ def snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Envelopes for every new fingerprint across all polls."""
-    return ingest.envelopes_from_pages(_pages(spark, folder))
+    """Publishes every new fingerprint of the landed pages to a raw log (a
+    fresh one under the checkpoint root) and returns the published rows."""
+    root = run_folder(use_utc(spark), "feed_log")
+    log_dir = os.path.join(root, "log")
+    rawlog.publish(spark, _pages(spark, folder), log_dir, os.path.join(root, "poll_counts"), 0)
+    return rawlog.published_rows(spark, log_dir)
 
 
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
