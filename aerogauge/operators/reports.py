@@ -406,3 +406,18 @@ def station_pollutant_status(
         "stuck",
         (F.col("_recent") == 1).alias("jumped_recently"),
     )
+
+
+def network_hourly_summary(hourly: DataFrame) -> DataFrame:
+    """Per hour: stations reporting, those with an index, stations in each
+    index band, and the worst index, as a time series of the network."""
+    names = [name for _, name in rules.INDEX_BANDS] + [rules.TOP_BAND]
+    band_cols = [
+        F.count_if(F.col("category") == n).alias(n.lower().replace(" ", "_")) for n in names
+    ]
+    return hourly.groupBy("hour_ts").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.count_if(F.col("aqi").isNotNull()).alias("with_aqi"),
+        *band_cols,
+        F.max("aqi").alias("worst_aqi"),
+    )

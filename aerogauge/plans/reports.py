@@ -129,3 +129,8 @@ def station_pollutant_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, its newest valid reading with band and flags."""
     g = load_gold(spark, folder)
     return r.station_pollutant_status(g.hourly, g.jumps, g.stuck)
+
+
+def network_hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour: stations reporting, with an index, per band, and the worst index."""
+    return r.network_hourly_summary(load_gold(spark, folder).hourly)
