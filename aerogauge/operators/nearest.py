@@ -98,15 +98,15 @@ def k_nearest(points: DataFrame, stations: DataFrame, payload: tuple[str, ...] =
         summary = top.groupBy("loc_lat", "loc_lon").agg(
             F.count(F.lit(1)).alias("found"), F.max("distance_km").alias("kth")
         )
-        judged = (
+        assessed = (
             pending.join(summary, ["loc_lat", "loc_lon"], "left")
             .withColumn("certain", F.coalesce((F.col("found") >= F.col("kmax")) & (F.col("kth") < bound), F.lit(False)))
             .drop("found", "kth")
             .checkpoint()
         )
-        certain = judged.where(F.col("certain")).select("loc_lat", "loc_lon")
+        certain = assessed.where(F.col("certain")).select("loc_lat", "loc_lon")
         settled.append(top.join(certain, ["loc_lat", "loc_lon"], "left_semi"))
-        pending = judged.where(~F.col("certain")).drop("certain")
+        pending = assessed.where(~F.col("certain")).drop("certain")
         if pending.isEmpty():
             break
         side = min(side * GROWTH, 2.0)
