@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from aerogauge import schemas
 from aerogauge.functions.parse import feed_time
 from aerogauge.operators.ingest import FINGERPRINT, first_per_fingerprint
-from aerogauge.sinks.store import _exists
+from aerogauge.sinks.store import _exists, stamp
 from aerogauge.sources.pages import distinct_pages, poll_starts, snapshot_scan
 
 LOG_PARTITIONS = 6
@@ -58,7 +58,7 @@ def encode_envelopes(first: DataFrame, source: str, offset_base: Column | int =
         (base + F.monotonically_increasing_id()).alias("log_offset"),
         F.pmod(F.hash(key), F.lit(LOG_PARTITIONS)).cast("int").alias("log_partition"),
         key.alias("msg_key"),
-        F.current_timestamp().alias("log_time"),
+        stamp().alias("log_time"),
         F.lit(1).alias("schema_version"),
         F.lit(source).alias("source"),
         F.date_format(F.col("poll_start"), ISO_INSTANT).alias("ingested_at"),

@@ -33,9 +33,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def stamp(value: dt.datetime | None = None) -> Column:
-    """The write time stamped on rows: a fixed instant or the current time."""
+    """The write time stamped on rows, as a literal fixed when the write
+    starts: if a lost block is recomputed, its rows get the same time."""
     if value is None:
-        return F.current_timestamp()
+        value = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return F.lit(value).cast("timestamp")
 
 
@@ -55,7 +56,7 @@ class ReadingsTable:
 
     def new_rows(self, batch: DataFrame, processed_at: Column | None = None) -> DataFrame:
         """Rows of a batch (already one per key) whose key is not stored yet."""
-        rows = batch.withColumn("processed_at", processed_at if processed_at is not None else F.current_timestamp())
+        rows = batch.withColumn("processed_at", processed_at if processed_at is not None else stamp())
         if not self.exists():
             return rows
         stored = self.spark.read.parquet(self.path)
@@ -109,7 +110,7 @@ class UpsertTable:
         stamping updated_at on every row, changed or not; returns its row count."""
         if batch_id is None:
             batch_id = self.next_batch_id()
-        rows = delta.withColumn("updated_at", updated_at if updated_at is not None else F.current_timestamp())
+        rows = delta.withColumn("updated_at", updated_at if updated_at is not None else stamp())
         rows.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
         return self.spark.read.parquet(os.path.join(self.path, f"batch_id={batch_id}")).count()
 
@@ -123,7 +124,7 @@ class UpsertTable:
 def keyed_upsert(target: DataFrame, delta: DataFrame, key: Sequence[str], updated_at: Column | None = None) -> DataFrame:
     """The merge itself, as a plan: delta rows replace stored rows with their
     key or are added; other stored rows stay; nothing is deleted."""
-    stamped = delta.withColumn("updated_at", updated_at if updated_at is not None else F.current_timestamp())
+    stamped = delta.withColumn("updated_at", updated_at if updated_at is not None else stamp())
     kept = target.join(delta.select(*key), list(key), "left_anti")
     return kept.unionByName(stamped, allowMissingColumns=True)
 
@@ -132,4 +133,4 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, key: Sequence[str], pr
     """The insert itself, as a plan: the batch's rows whose key is not stored,
     stamped with processed_at (the batch must already be one row per key)."""
     new = batch.join(target.select(*key), list(key), "left_anti")
-    return new.withColumn("processed_at", processed_at if processed_at is not None else F.current_timestamp())
+    return new.withColumn("processed_at", processed_at if processed_at is not None else stamp())

@@ -39,3 +39,38 @@ def test_keyed_upsert_last_write_wins(spark):
     )
     assert sorted((r.k, r.v) for r in plan.collect()) == [(1, "a"), (2, "z")]
     assert plan.where(F.col("updated_at").isNotNull()).count() == 1
+
+
+def test_replica_cursor_rules(spark):
+    import datetime as dt
+
+    from aerogauge.sinks import replica
+
+    root = tempfile.mkdtemp(prefix="replica-", dir="/tmp")
+    t0 = dt.datetime(2026, 3, 8, 0, 0)
+    rows = [("S", t0 - dt.timedelta(days=8)), ("T", t0 - dt.timedelta(days=1)), ("U", t0 + dt.timedelta(minutes=1))]
+    source = spark.createDataFrame(rows, "station string, updated_at timestamp").withColumn("hour_ts", F.lit(t0))
+    keys = {"t": ("station", "hour_ts")}
+    first = replica.sync_round(spark, {"t": source}, root, round_start=t0, keys=keys).first()
+    assert (first.synced, first.replica_rows) == (2, 2)
+    cursors = replica.Cursors(spark, os.path.join(root, "_cursors")).load()
+    assert cursors["t"] == t0 - replica.OVERLAP
+    second = replica.sync_round(spark, {"t": source}, root, round_start=t0 + dt.timedelta(hours=1), keys=keys).first()
+    assert (second.synced, second.replica_rows) == (1, 2)
+
+
+def test_backfill_then_reports_read_stored_tables(spark, data_dir):
+    from aerogauge.operators import reports as r
+    from aerogauge.plans.gold import gold_from_envelopes
+    from aerogauge.sinks.backfill import gold_backfill, stored_gold
+    from aerogauge.sources.tables import read_envelopes
+
+    env = read_envelopes(spark, os.path.join(data_dir, "sf0.001"))
+    root = tempfile.mkdtemp(prefix="gold-", dir="/tmp")
+    counts = {x.table_name: x.rows for x in gold_backfill(spark, env, root).collect()}
+    stored = stored_gold(spark, root)
+    fresh = gold_from_envelopes(env)
+    assert counts["station_aqi_hourly"] == fresh.hourly.count()
+    a = r.stations_latest(stored.hourly, stored.completeness, stored.jumps, "2026-03-08 00:30:00")
+    b = r.stations_latest(fresh.hourly, fresh.completeness, fresh.jumps, "2026-03-08 00:30:00")
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
