@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -128,18 +127,3 @@ RESULT_KEYS = {
 }
 
 READINGS_KEY = ("station", "pollutant", "event_time")
-
-__all__ = [
-    "ArrayType",
-    "BooleanType",
-    "CATALOGUE_LOCATION",
-    "ENVELOPE",
-    "FEED_PAGE",
-    "HOURLY_COLUMNS",
-    "QUERY_POINT",
-    "RAW_FIELDS",
-    "RAW_ROW",
-    "READINGS",
-    "READINGS_KEY",
-    "RESULT_KEYS",
-]
