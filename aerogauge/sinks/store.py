@@ -105,13 +105,18 @@ class UpsertTable:
         top = self.batches().agg(F.max("batch_id")).first()[0]
         return 0 if top is None else int(top) + 1
 
-    def upsert(self, delta: DataFrame, batch_id: int | None = None, updated_at: Column | None = None) -> int:
+    def upsert(
+        self, delta: DataFrame, batch_id: int | None = None, updated_at: Column | None = None, count: bool = True
+    ) -> int | None:
         """Writes a delta as batch ``batch_id`` (the next one when omitted),
-        stamping updated_at on every row, changed or not; returns its row count."""
+        stamping updated_at on every row, changed or not; returns its row
+        count, read back from what was written, unless ``count`` is false."""
         if batch_id is None:
             batch_id = self.next_batch_id()
         rows = delta.withColumn("updated_at", updated_at if updated_at is not None else stamp())
         rows.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+        if not count:
+            return None
         return self.spark.read.parquet(os.path.join(self.path, f"batch_id={batch_id}")).count()
 
     def compact(self, target_path: str) -> "UpsertTable":
