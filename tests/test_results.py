@@ -129,3 +129,25 @@ def test_floor_of_twenty(spark):
 def test_varying_sensor_stuck_on_seventh_equal_reading(spark):
     got = _stuck(spark, [(0, "100")] + [(h, "181") for h in range(1, 9)])
     assert got.index(True) == 7
+
+
+def test_network_summary_bands_add_up(spark):
+    from aerogauge.operators.reports import network_hourly_summary
+
+    rows = [reading(i, s, p, 0, v) for i, (s, p, v) in enumerate(
+        [("A", "PM2.5", "40"), ("A", "NO2", "10"), ("A", "SO2", "5"),
+         ("B", "PM10", "350"), ("B", "CO", "20"), ("B", "NH3", "1"),
+         ("C", "NO2", "30")])]
+    out = network_hourly_summary(station_aqi_hourly(clean_readings(envelopes(spark, rows)))).first()
+    assert (out.stations, out.with_aqi, out.good, out.very_poor, out.worst_aqi) == (3, 2, 1, 1, 350)
+    assert out.good + out.satisfactory + out.moderate + out.poor + out.very_poor + out.severe == out.with_aqi
+
+
+def test_flag_trend_counts_each_flag_per_day(spark):
+    from aerogauge.operators.readings import station_flag_trend
+    from aerogauge.operators.validate import first_write_wins, validate_readings
+
+    rows = [reading(1, "S", "PM2.5", 0, "NA"), reading(2, "S", "NO2", 0, "12abc"), reading(3, "S", "CO", 1, "40")]
+    stored = first_write_wins(validate_readings(envelopes(spark, rows)))
+    got = {(r.flag, str(r.day)): (r.n, r.readings) for r in station_flag_trend(stored).collect()}
+    assert got == {("NA", "2026-03-01"): (1, 3), ("UNPARSEABLE", "2026-03-01"): (1, 3)}
