@@ -31,14 +31,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with at most ``limit`` bytes of text each, or
-    one row if its text alone is longer."""
+def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of at most ``rows`` rows with at most ``limit`` bytes
+    of text each, or one row if its text alone is longer."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < batch.num_rows:
         before = int(ends[at - 1]) if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        to = min(at + rows, max(at + 1, int(np.searchsorted(ends, before + limit, side="right"))))
         yield batch.slice(at, to - at)
         at = to
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerogauge.llm import credentials, ngram_join, packing, sharding, vectors
+from aerogauge.llm import credentials, labelled, ngram_join, packing, quality, sharding, toxicity, vectors
 from aerogauge.sources.tables import table_path
 
 
@@ -46,3 +46,23 @@ def equal_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near copies and how many documents it is linked to."""
     return ngram_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def _held_out(part: int, parts: int) -> Column:
+    return labelled.remainder("doc_id", parts) == part
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document. A quarter of the labels is held out."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = quality.fit(documents, labels.where(~_held_out(2, 4)))
+    return quality.score(documents, model).select(
+        "doc_id", _held_out(2, 4).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document. A fifth of the labels is held out."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    grammar = toxicity.fit(documents, labels.where(~_held_out(0, 5)))
+    return toxicity.score(documents, grammar).select(
+        "doc_id", _held_out(0, 5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ def signatures(documents: DataFrame, key: str, text: str, size: int, trees: int,
 
 
 def _lower(column: pa.Array) -> pa.Array:
-    return pa.compute.utf8_lower(column)
+    return pc.utf8_lower(column)
 
 
 def shingle_sets(documents: DataFrame, key: str, text: str, size: int) -> DataFrame:
