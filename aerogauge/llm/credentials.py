@@ -27,9 +27,9 @@ KINDS = ("assign", "access", "hex", "owned")
 
 
 def _spans(text: Column, kind: str, pattern: str, value_group: int, keep=None) -> Column:
-    """Matches of ``pattern`` as an array of (start, kind_no, end, kind, value).
+    """Matches of ``pattern`` as an array of (start, kind_no, end, kind, value, value_start).
 
-    Positions count code points. They follow from the lengths of the matches
+    The value is hashed and ends where its match ends. Positions count code points. They follow from the lengths of the matches
     and of the pieces of text between them.
     """
     regex = F.lit(pattern)
@@ -58,6 +58,7 @@ def _spans(text: Column, kind: str, pattern: str, value_group: int, keep=None) -
             s["end"].alias("end"),
             F.lit(kind).alias("kind"),
             F.sha2(s["value"], 256).alias("value"),
+            (s["end"] - F.length(s["value"])).alias("value_start"),
         ),
     )
 
@@ -94,13 +95,14 @@ def scan(documents: DataFrame, key: str = "doc_id", text: str = "text", owner: s
     as ``owned`` if one owner alone holds it and no patterned span covers it.
 
     Columns: key, ``n_assign``, ``n_access``, ``n_hex``, ``base`` and ``spans``
-    (arrays of start, kind_no, end, kind, value), ``n_live``, ``n_copied``.
+    (arrays of the structs of ``candidate_spans``), ``live`` (the hashed values
+    that look live), ``n_live``, ``n_copied`` and ``text_hash``.
     Null and empty texts have no spans. A null owner counts as one owner. Rows
     with a repeated key are each reported with their own spans.
     """
     checkpoint_root(documents.sparkSession)
     found = (
-        documents.select(F.col(key).alias("_key"), F.col(owner).cast("string").alias("_owner"),
+        documents.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_hash"), F.col(owner).cast("string").alias("_owner"),
                          candidate_spans(F.col(text)).alias("_found"))
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint()
@@ -139,27 +141,49 @@ def scan(documents: DataFrame, key: str = "doc_id", text: str = "text", owner: s
     live = F.size(F.filter("_spans", lambda s: F.array_contains(F.coalesce("_live", none), s["value"])))
     return out.select(
         F.col("_key").alias(key), count("assign"), count("access"), count("hex"),
-        F.array_sort("_base").alias("base"), F.array_sort("_spans").alias("spans"),
+        F.array_sort("_base").alias("base"), F.array_sort("_spans").alias("spans"), F.coalesce("_live", none).alias("live"),
         live.cast("long").alias("n_live"), (F.size("_spans") - live).cast("long").alias("n_copied"),
+        F.col("_hash").alias("text_hash"),
     )
 
 
 def digest(scanned: DataFrame) -> DataFrame:
     """The scan with its spans written as text, ``kind:start:end`` joined by commas."""
     return scanned.select(
-        *[c for c in scanned.columns if c not in ("base", "spans", "n_live", "n_copied")],
+        *[c for c in scanned.columns if c not in ("base", "spans", "live", "n_live", "n_copied", "text_hash")],
         F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
         "n_live", "n_copied",
     )
 
 
-def masked(text: Column, mask: str = "[SECRET]") -> Column:
-    """The text with the value of every credential-like span replaced."""
-    out = F.regexp_replace(
-        text, r"""((?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)[A-Za-z0-9+/_.=-]{6,}""",
-        "$1" + mask.replace("$", r"\$"),
+def mask(documents: DataFrame, scanned: DataFrame, key: str = "doc_id", text: str = "text",
+         live: str = "[SECRET]", copied: str = "[EXAMPLE]") -> DataFrame:
+    """The documents with the values of all spans of ``scan`` replaced in their text.
+
+    Values that look live and copied examples get different marks. Of spans
+    that overlap, the first is replaced and the others are left out with it.
+    """
+    found = scanned.where("size(spans) > 0").select(
+        F.col(key).alias("_key"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"),
+        F.col("live").alias("_live")).dropDuplicates(["_key", "_hash"])
+
+    def part(start: Column, end: Column) -> Column:
+        return F.substring(F.col(text), (start + 1).cast("int"), (end - start).cast("int"))
+
+    def step(acc: Column, span: Column) -> Column:
+        word = F.when(F.array_contains("_live", span["value"]), live).otherwise(copied)
+        replaced = F.concat(acc["out"], part(acc["at"], span["value_start"]), word)
+        ahead = span["value_start"] >= acc["at"]
+        return F.struct(F.greatest(acc["at"], span["end"]).alias("at"),
+                        F.when(ahead, replaced).otherwise(acc["out"]).alias("out"))
+
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
+    rest = F.length(F.col(text)).cast("bigint")
+    clean = F.aggregate("_spans", start, step, lambda acc: F.concat(acc["out"], part(acc["at"], rest)))
+    columns = documents.columns
+    return (
+        documents.withColumn("_text_hash", F.xxhash64(text))
+        .join(found, (F.col(key) == F.col("_key")) & (F.col("_text_hash") == F.col("_hash")), "left")
+        .withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(clean)).select(*columns)
     )
-    for pattern in (ACCESS_KEY, HEX):
-        out = F.regexp_replace(out, pattern, mask.replace("$", r"\$"))
-    return out

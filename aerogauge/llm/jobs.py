@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerogauge.llm import credentials, labelled, ngram_join, packing, quality, sharding, toxicity, vectors
+from aerogauge.llm import (
+    credentials, labelled, masked_lm, ngram_join, packing, piece_codec, quality, sharding, toxicity, vectors,
+)
 from aerogauge.sources.tables import table_path
 
 
@@ -52,10 +54,20 @@ def _held_out(part: int, parts: int) -> Column:
     return labelled.remainder("doc_id", parts) == part
 
 
+def quality_model(documents: DataFrame, labels: DataFrame) -> quality.Neighbours:
+    """Learns quality from all labels but a quarter."""
+    return quality.fit(documents, labels.where(~_held_out(2, 4)))
+
+
+def toxicity_grammar(documents: DataFrame, labels: DataFrame) -> toxicity.Grammar:
+    """Learns toxicity from all labels but a fifth."""
+    return toxicity.fit(documents, labels.where(~_held_out(0, 5)))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document. A quarter of the labels is held out."""
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    model = quality.fit(documents, labels.where(~_held_out(2, 4)))
+    model = quality_model(documents, labels)
     return quality.score(documents, model).select(
         "doc_id", _held_out(2, 4).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
@@ -63,6 +75,19 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document. A fifth of the labels is held out."""
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    grammar = toxicity.fit(documents, labels.where(~_held_out(0, 5)))
+    grammar = toxicity_grammar(documents, labels)
     return toxicity.score(documents, grammar).select(
         "doc_id", _held_out(0, 5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def masked_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a network trained on all of them."""
+    documents = _table(spark, folder, "documents")
+    return masked_lm.score(documents, masked_lm.train(documents))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The piece ids of every document, and whether they decode to its text."""
+    encoded = piece_codec.decode(piece_codec.encode(_table(spark, folder, "documents")))
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"),
+                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))

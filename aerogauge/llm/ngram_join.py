@@ -50,10 +50,9 @@ def signatures(documents: DataFrame, key: str, text: str, size: int, trees: int,
                     for level in range(length):
                         least = np.minimum.reduceat(s * factors[tree, level], begin)
                         prefix[:, tree] = arrays.mix(prefix[:, tree] + least)
-                count = np.diff(np.append(begin, len(s)))
-                same = arrays.mix(np.add.reduceat(arrays.mix(s), begin) + count.astype(np.uint64))
+                same, count = _same(s, begin)
                 yield pa.RecordBatch.from_arrays([
-                    part.column("k").take(pa.array(row[begin])), pa.array(same.view(np.int64)), pa.array(count),
+                    part.column("k").take(pa.array(row[begin])), pa.array(same), pa.array(count),
                     pa.ListArray.from_arrays(np.arange(0, prefix.size + 1, trees, dtype=np.int32),
                                              pa.array(prefix.ravel().view(np.int64))),
                 ], schema=schema)
@@ -62,13 +61,19 @@ def signatures(documents: DataFrame, key: str, text: str, size: int, trees: int,
     return rows.mapInArrow(sign, "doc_id long, same long, size long, prefix array<long>")
 
 
+def _same(s: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the shingles of each row, whatever their order, and their number."""
+    count = np.diff(np.append(begin, len(s)))
+    return arrays.mix(np.add.reduceat(arrays.mix(s), begin) + count.astype(np.uint64)).view(np.int64), count
+
+
 def _lower(column: pa.Array) -> pa.Array:
     return pc.utf8_lower(column)
 
 
 def shingle_sets(documents: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """The distinct shingles of every document with words, sorted."""
-    schema = pa.schema([("doc_id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+    """The distinct shingles of every document with words, sorted, and their hash as a whole."""
+    schema = pa.schema([("doc_id", pa.int64()), ("same", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,18 +82,19 @@ def shingle_sets(documents: DataFrame, key: str, text: str, size: int) -> DataFr
                 s, row = arrays.shingles(h, row, size)
                 if not len(s):
                     continue
+                same, _ = _same(s, arrays.runs(row))
                 order = np.lexsort((s, row))
                 s, row = s[order], row[order]
                 new = np.append(True, (s[1:] != s[:-1]) | (row[1:] != row[:-1]))
                 s, row = s[new], row[new]
                 begin = arrays.runs(row)
                 yield pa.RecordBatch.from_arrays([
-                    part.column("k").take(pa.array(row[begin])),
+                    part.column("k").take(pa.array(row[begin])), pa.array(same),
                     pa.ListArray.from_arrays(np.append(begin, len(s)).astype(np.int32), pa.array(s.view(np.int64))),
                 ], schema=schema)
 
     rows = documents.select(F.col(key).cast("long").alias("k"), F.col(text).alias("t"))
-    return rows.mapInArrow(collect, "doc_id long, shingles array<long>")
+    return rows.mapInArrow(collect, "doc_id long, same long, shingles array<long>")
 
 
 def shared(sets: list[np.ndarray]) -> np.ndarray:
@@ -226,12 +232,17 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, size: int = 5
     Returns a row per document: key, class_id (the least key among documents
     linked directly or through others) and links (the number of documents
     linked to it). Null, empty and wordless texts are in classes of their own.
+    Rows that repeat a key are one document, with the text of one of them. A
+    null key has no class and no links.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
     ship_package(spark)
     length = prefix_length(similarity, trees, recall, longest)
-    signed = signatures(documents, key, text, size, trees, length).checkpoint()
+    signed = (
+        signatures(documents.where(F.col(key).isNotNull()), key, text, size, trees, length)
+        .groupBy("doc_id").agg(F.min(F.struct("same", "size", "prefix")).alias("s")).select("doc_id", "s.*").checkpoint()
+    )
     groups = signed.groupBy("same", "size").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).checkpoint()
     heads = signed.join(groups.select("doc_id", "copies"), "doc_id")
@@ -250,7 +261,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, size: int = 5
     # Only documents that met another one are read again.
     sets = shingle_sets(
         documents.join(members.select(F.col("doc_id").alias(key)).distinct(), key, "left_semi"), key, text, size)
-    held = sets.join(heads.select("doc_id", "copies", "prefix"), "doc_id")
+    held = sets.join(heads.select("doc_id", "same", "copies", "prefix"), ["doc_id", "same"]).dropDuplicates(["doc_id"])
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cells = (
         members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).withColumn("other", other)

@@ -79,6 +79,8 @@ class Neighbours:
         """The share of label 1 among the nearest labelled documents, each
         counting by a power of its cosine. Texts without terms get the share
         among all labelled documents."""
+        if not len(self.labels):
+            return np.full(len(counts), 0.5)
         usual = float(self.labels.mean())
         near = self.place(counts) @ self.vectors.T
         k = min(self.votes, near.shape[1])
@@ -105,8 +107,8 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", rows: i
     """Places at most ``rows`` labelled documents in a latent space of ``dims``.
 
     The bound on the sample also bounds what the driver holds and broadcasts:
-    one vector of term counts per labelled document. Raises ValueError if no
-    document has a label.
+    one vector of term counts per labelled document. If no document has a
+    label, every text scores 0.5.
     """
     ship_package(documents.sparkSession)
 
@@ -121,7 +123,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", rows: i
     found = labelled.sample(documents, labels, label, rows, key, text).mapInArrow(
         count, "doc_id long, label int, counts binary").toPandas().sort_values("doc_id")
     if found.empty:
-        raise ValueError("no labelled documents to learn from")
+        return Neighbours(np.ones(TERMS, np.float32), np.zeros((TERMS, dims), np.float32), np.zeros((0, dims)), np.zeros(0))
     counts = np.stack([np.frombuffer(c, np.float32) for c in found["counts"]])
     weight = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 0.1
     terms = _weighted(counts, weight)
@@ -131,21 +133,19 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", rows: i
     return model
 
 
-def score(documents: DataFrame, model: Neighbours, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The chance from 0 to 1 that each document has label 1, as (key, score).
+def score(documents: DataFrame, model: Neighbours, text: str = "text", to: str = "score") -> DataFrame:
+    """Adds the chance from 0 to 1 that each document has label 1.
 
-    Whole texts are read. Null texts count as empty. Every row gets a score of
-    its own, repeated keys included.
+    Whole texts are read, and every row gets a score of its own. Null texts
+    count as empty.
     """
     ship_package(documents.sparkSession)
     held = documents.sparkSession.sparkContext.broadcast(model)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in arrays.slices(batch, "text", rows=1000):
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(held.value.score(term_counts(part.column("text"))), pa.float64())],
-                    ["doc_id", "score"])
+    def judge(series: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in series:
+            batch = pa.RecordBatch.from_arrays([column], ["text"])
+            found = [held.value.score(term_counts(part.column("text"))) for part in arrays.slices(batch, "text", rows=1000)]
+            yield pa.array(np.concatenate(found) if found else [], pa.float64())
 
-    rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(judge, "doc_id long, score double").withColumnRenamed("doc_id", key)
+    return documents.withColumn(to, F.arrow_udf(judge, "double")(F.col(text)))

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -152,32 +153,32 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", rows: int
     harmless = {r["word"] for r in often.where(F.col("word").isin(INSULTS)).withColumn("lift", lift)
                 .where("good >= 5 and lift < 3").collect()}
     grammar = Grammar({w: 1.0 for w in INSULTS if w not in harmless} | {r["word"]: 1.0 for r in learned})
-    tuned = _evidence(drawn.where(third), grammar, "doc_id", "text").join(drawn.select("doc_id", "label"), "doc_id")
-    tuned = tuned.select("label", "total", "dense").toPandas()
-    if tuned["label"].nunique() == 2:
-        slope, grammar.level = _calibrated(tuned[["total", "dense"]].to_numpy(float), tuned["label"].to_numpy(float))
-        grammar.slope = tuple(slope)
-    return grammar
-
-
-def _evidence(documents: DataFrame, grammar: Grammar, key: str, text: str) -> DataFrame:
-    held = documents.sparkSession.sparkContext.broadcast(grammar)
+    held = spark.sparkContext.broadcast(grammar)
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = np.array([held.value.evidence(t or "") for t in batch["text"]], float).reshape(-1, 2)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "total": found[:, 0], "dense": found[:, 1],
-                                "score": held.value.chance(found)})
+            found = np.array([held.value.evidence(t) for t in batch["text"]], float).reshape(-1, 2)
+            yield pd.DataFrame({"label": batch["label"], "total": found[:, 0], "dense": found[:, 1]})
 
-    rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInPandas(weigh, "doc_id long, total double, dense double, score double")
+    tuned = drawn.where(third).mapInPandas(weigh, "label int, total double, dense double").toPandas()
+    if tuned["label"].nunique() == 2:
+        slope, grammar.level = _calibrated(tuned[["total", "dense"]].to_numpy(float), tuned["label"].to_numpy(float))
+        grammar.slope = tuple(slope)
+    return grammar
 
 
-def score(documents: DataFrame, grammar: Grammar, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The chance from 0 to 1 that each document is toxic, as (key, score).
+def score(documents: DataFrame, grammar: Grammar, text: str = "text", to: str = "score") -> DataFrame:
+    """Adds the chance from 0 to 1 that each document is toxic.
 
-    Whole texts are read. Null and empty texts have no evidence. Every row gets
-    a score of its own, repeated keys included.
+    Whole texts are read, and every row gets a score of its own. Null and empty
+    texts have no evidence.
     """
     ship_package(documents.sparkSession)
-    return _evidence(documents, grammar, key, text).select(F.col("doc_id").alias(key), "score")
+    held = documents.sparkSession.sparkContext.broadcast(grammar)
+
+    def judge(series: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in series:
+            found = [held.value.evidence(t or "") for t in column.to_pylist()]
+            yield pa.array(held.value.chance(np.array(found, float).reshape(-1, 2)), pa.float64())
+
+    return documents.withColumn(to, F.arrow_udf(judge, "double")(F.col(text)))
