@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -9,29 +10,106 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerogauge.llm import arrays
 from aerogauge.session import checkpoint_root, ship_package
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # Characters that Python's split() takes for white space and the tokenizer does not.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
 _CACHED_WORDS = 600_000
+# Letters of one character in composed form, whose lower case does not depend on their place.
+_LATIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+
+
+class WordMerges:
+    """Byte-pair merging of many words at once.
+
+    ``merges`` lists the pairs that may be joined, first ones first. In every
+    step each word joins its first-ranked pair, the leftmost if there are
+    several.
+    """
+
+    def __init__(self, vocabulary: dict[str, int], merges: list, suffix: str):
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
+        key = np.array([vocabulary[a] << 32 | vocabulary[b] for a, b in pairs], np.int64)
+        self._rank = np.argsort(key)
+        self._key = key[self._rank]
+        self._joined = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
+        # Printable bytes stand for themselves, the others for the characters from 256 on.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        other = (b for b in range(256) if b not in plain)
+        sign = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
+        self._inner = np.array([vocabulary[sign[b]] for b in range(256)])
+        self._last = np.array([vocabulary[sign[b] + suffix] for b in range(256)])
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        key = np.where((left < 0) | (right < 0), -1, left << 32 | right)
+        at = np.minimum(np.searchsorted(self._key, key), len(self._key) - 1)
+        return np.where(self._key[at] == key, self._rank[at], len(self._key))
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        """The ids of non-empty words, as little-endian 32-bit values."""
+        out: list[bytes] = [b""] * len(words)
+        coded = [w.encode() for w in words]
+        length = np.array([len(c) for c in coded])
+        # Words of like length share a matrix, so that long ones cost no space for others.
+        order = np.argsort(length, kind="stable")
+        for some in np.split(order, np.flatnonzero(np.diff(length[order] // 8)) + 1):
+            wide = int(length[some].max()) + 1
+            ids = np.full((len(some), wide), -1, np.int64)
+            data = np.frombuffer(b"".join([coded[i] for i in some]), np.uint8)
+            ids[np.arange(wide) < length[some][:, None]] = self._inner[data]
+            end = np.cumsum(length[some]) - 1
+            ids[np.arange(len(some)), length[some] - 1] = self._last[data[end]]
+            rank = self._ranks(ids[:, :-1], ids[:, 1:])
+            left = np.arange(len(some))
+            done = np.full_like(ids, -1)
+            while len(left):
+                first = rank.argmin(1)
+                every = np.arange(len(left))
+                best = rank[every, first]
+                open_ = best < len(self._key)
+                done[left[~open_]] = ids[~open_]
+                left, ids, rank, first, best = left[open_], ids[open_], rank[open_], first[open_], best[open_]
+                every = np.arange(len(left))
+                ids[every, first] = self._joined[best]
+                # Close the gap behind the joined pair.
+                ahead = np.arange(wide - 1) > first[:, None]
+                ids[:, :-1] = np.where(ahead, ids[:, 1:], ids[:, :-1])
+                ids[:, -1] = -1
+                rank[:, :-1] = np.where(ahead[:, :-1], rank[:, 1:], rank[:, :-1])
+                rank[every, first] = self._ranks(ids[every, first], ids[every, first + 1])
+                before = np.maximum(first - 1, 0)
+                rank[every, before] = self._ranks(ids[every, before], ids[every, before + 1])
+            count = (done >= 0).sum(1)
+            flat, ends = done[done >= 0].astype("<u4").tobytes(), np.cumsum(count) * 4
+            for i, a, b in zip(some.tolist(), (ends - count * 4).tolist(), ends.tolist()):
+                out[i] = flat[a:b]
+        return out
 
 
 class WordIds:
     """Token ids of whole texts, as little-endian 32-bit values, from a cache
     of the ids of their white-space separated words.
 
-    For tokenizers that drop white space and never join words across it. The
-    cache is emptied when it holds ``_CACHED_WORDS`` words.
+    For lower-casing byte-pair tokenizers that drop white space and mark the
+    ends of words. Words of letters are merged here, many at once; all others
+    go to the tokenizer itself. The cache is emptied when it holds
+    ``_CACHED_WORDS`` words.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        self._merge = WordMerges(model["vocab"], model["merges"], model["end_of_word_suffix"])
         self._specials = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
 
@@ -39,29 +117,32 @@ class WordIds:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.asarray(e.ids, "<u4").tobytes() for e in found]
 
-    def __call__(self, text: str) -> bytes:
-        if _ODD_SPACE.search(text) or any(s in text for s in self._specials):
-            return self._encode([text])[0]
-        words = text.split()
+    def _learn(self, missing: list[str]) -> None:
+        known = self._known
+        # A run of Latin letters and the mark after it are separate tokens, so
+        # the run alone is looked up, in lower case.
+        stems = {}
+        for w in missing:
+            stem = w[:-1] if w[-1] in ".,!?;:" else w
+            if _LATIN.fullmatch(stem):
+                stems[w] = stem.lower(), w[len(stem):]
+        letters = list({s for s, _ in stems.values()}.difference(known))
+        others = list({m for _, m in stems.values() if m}.union(w for w in missing if w not in stems).difference(known))
+        known.update(zip(letters, self._merge(letters)))
+        known.update(zip(others, self._encode(others)))
+        for w, (stem, mark) in stems.items():
+            known[w] = known[stem] + known[mark] if mark else known[stem]
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        whole = [bool(_ODD_SPACE.search(t)) or any(s in t for s in self._specials) for t in texts]
+        words = [[] if w else t.split() for t, w in zip(texts, whole)]
         known = self._known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            pass
         if len(known) > _CACHED_WORDS:
             known.clear()
-        missing = [w for w in set(words) if w not in known]
-        # A letter run and the mark after it are separate tokens, so the run
-        # alone is looked up, whatever its case and mark.
-        stems = {w: (w[:-1], w[-1]) if w[-1] in ".,!?;:" and w[:-1].isalpha() else (w, "") for w in missing}
-        keys = {s.lower() if s.isalpha() and "Σ" not in s else s for s, _ in stems.values()}
-        keys |= {m for _, m in stems.values() if m}
-        new = [k for k in keys if k not in known]
-        known.update(zip(new, self._encode(new)))
-        for w, (stem, mark) in stems.items():
-            stem = stem.lower() if stem.isalpha() and "Σ" not in stem else stem
-            known[w] = known[stem] + (known[mark] if mark else b"")
-        return b"".join([known[w] for w in words])
+        if missing := set().union(*words).difference(known):
+            self._learn(list(missing))
+        return [self._encode([t])[0] if w else b"".join([known[x] for x in found])
+                for t, found, w in zip(texts, words, whole)]
 
 
 _loaded: dict[str, WordIds] = {}
@@ -85,19 +166,22 @@ def pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: i
     """
     end = np.asarray([end_id], "<u4").tobytes()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_ids(tokenizer)
+        wide = capacity * 4
         for batch in batches:
             rows = []
-            for doc, content in zip(batch["k"], batch["t"]):
-                ids = encode(content or "") + end
-                n, wide = len(ids) // 4, capacity * 4
-                for piece in range(-(-n // capacity)):
-                    part = ids[piece * wide:(piece + 1) * wide]
-                    rows.append((doc, piece, piece * capacity, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-
-    return documents.select(F.col(key).cast("long").alias("k"), F.col(text).alias("t")).mapInPandas(cut, PIECE_SCHEMA)
+            for part in arrays.slices(batch, "t", 4 << 20):
+                found = encode([t or "" for t in part.column("t").to_pylist()])
+                for doc, ids in zip(part.column("k").to_pylist(), found):
+                    ids += end
+                    for piece, at in enumerate(range(0, len(ids), wide)):
+                        ids_here = ids[at:at + wide]
+                        rows.append((doc, piece, at // 4, len(ids_here) // 4, zlib.crc32(ids_here)))
+            yield pa.RecordBatch.from_pandas(pd.DataFrame(
+                rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"piece": "int32"}))
+
+    return documents.select(F.col(key).cast("long").alias("k"), F.col(text).alias("t")).mapInArrow(cut, PIECE_SCHEMA)
 
 
 class _Stock:

@@ -127,7 +127,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", rows: i
     counts = np.stack([np.frombuffer(c, np.float32) for c in found["counts"]])
     weight = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 0.1
     terms = _weighted(counts, weight)
-    _, axes = np.linalg.eigh((terms.T @ terms).astype(np.float64))
+    _, axes = np.linalg.eigh(terms.T @ terms)
     model = Neighbours(weight, axes[:, ::-1][:, :dims].astype(np.float32), np.zeros(0), found["label"].to_numpy(float))
     model.vectors = model.place(counts)
     return model
