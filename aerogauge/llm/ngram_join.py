@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerogauge.llm import arrays
@@ -190,28 +190,35 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
         yield batch_of(found)
 
 
-def components(edges: DataFrame, rounds: int = 50) -> DataFrame:
+def components(edges: DataFrame, rounds: int = 100) -> DataFrame:
     """The least node of every node's connected component, as (node, root).
 
-    ``edges`` has columns a and b. Each round every node joins its least
-    neighbour and the graph shrinks to the nodes that were joined.
+    ``edges`` has columns a and b. In each round nodes are ranked by a new hash
+    and join their first-ranked neighbour if it ranks before them; the graph
+    shrinks to the nodes that were joined. Long chains thus take few rounds.
     """
     edges = edges.where("a <> b").distinct().checkpoint()
     total = None
-    for _ in range(rounds):
+    for turn in range(rounds):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")).withColumnRenamed("a", "node").checkpoint()
+
+        def ranked(node: str) -> Column:
+            return F.struct(F.xxhash64(node, F.lit(turn)).alias("rank"), F.col(node).alias("node"))
+
+        step = both.groupBy("a").agg(F.min(ranked("b")).alias("least")).select(
+            F.col("a").alias("node"), F.least("least", ranked("a"))["node"].alias("to")).checkpoint()
         if total is None:
             total = step.withColumnRenamed("to", "root")
         else:
-            total = total.join(step, total["root"] == step["node"], "left").select(
-                total["node"], F.coalesce("to", "root").alias("root"))
+            total = total.join(step.withColumnRenamed("node", "last"), F.col("root") == F.col("last"), "left").select(
+                "node", F.coalesce("to", "root").alias("root"))
         total = total.checkpoint()
         for end in ("a", "b"):
             edges = edges.join(step, edges[end] == step["node"]).drop(end, "node").withColumnRenamed("to", end)
         edges = edges.where("a <> b").select("a", "b").distinct().checkpoint()
         if edges.isEmpty():
-            return total
+            least = total.groupBy(F.col("root").alias("last")).agg(F.min("node").alias("first"))
+            return total.join(least, F.col("root") == F.col("last")).select("node", F.col("first").alias("root"))
     raise RuntimeError(f"the links do not settle in {rounds} rounds")
 
 

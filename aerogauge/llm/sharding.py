@@ -46,7 +46,7 @@ def propagate(linked: DataFrame, quota: list[int], rounds: int) -> DataFrame:
         # A little under the share that fits, as drawn groups differ in size.
         share = [min(1.0, 0.95 * room[s] / asked[s]) if asked.get(s, 0) > room[s] else 1.0 for s in range(len(room))]
         luck = F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(1 << 20)) / F.lit(float(1 << 20))
-        taken = F.coalesce(
+        taken = F.col("to").isNotNull() & F.coalesce(
             luck < F.element_at(F.array(*[F.lit(x) for x in share]), F.col("to").cast("int") + 1), F.lit(False))
         moved = asks.where(taken).select("link", "to")
         settled = moved if settled is None else settled.unionByName(moved)
