@@ -17,8 +17,11 @@ def index_band(value: Column) -> Column:
 
 
 def coverage(distance_km: Column) -> Column:
-    """Coverage label of a station at a distance; null for null."""
+    """Coverage label of a station at a distance; null for null. A negative or
+    NaN distance is an error, as no pair of places has one."""
     expr = None
     for upper, label in rules.COVERAGE_BANDS:
         expr = F.when(distance_km < upper, label) if expr is None else expr.when(distance_km < upper, label)
-    return F.when(distance_km.isNotNull(), expr.otherwise(rules.COVERAGE_FAR))
+    impossible = F.isnan(distance_km) | (distance_km < 0)
+    wrong = F.raise_error(F.concat(F.lit("impossible distance: "), distance_km.cast("string"))).cast("string")
+    return F.when(impossible, wrong).when(distance_km.isNotNull(), expr.otherwise(rules.COVERAGE_FAR))

@@ -4,8 +4,8 @@ Publishing takes a batch of feed pages, keeps each fingerprint's first
 record, drops fingerprints the log already holds (the log itself is the
 memory of what was published, so a restart forgets nothing), encodes the
 rest as envelopes in the log's schema and appends them as one segment.
-Writing a segment rewrites only that segment's folder, so replaying a batch
-with the same segment id replaces its own output.
+A segment's folder carries the id of its writer, so replaying a batch replaces
+its own output and no other writer's.
 """
 
 from __future__ import annotations
@@ -26,19 +26,25 @@ ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ssxxx"
 
 
-def _earlier(spark: SparkSession, log_dir: str, segment: int | None) -> DataFrame | None:
+def _folder(root: str, writer: str, segment: int) -> str:
+    return os.path.join(root, f"writer=w-{writer}", f"segment={segment}")
+
+
+def _earlier(spark: SparkSession, log_dir: str, segment: int | None, writer: str) -> DataFrame | None:
     """The log without the segment being written, so a replay sees what it saw."""
     if not _exists(spark, log_dir):
         return None
     log = spark.read.parquet(log_dir)
-    return log if segment is None else log.where(F.col("segment") != segment)
+    return log if segment is None else log.where((F.col("segment") != segment) | (F.col("writer") != f"w-{writer}"))
 
 
-def new_fingerprints(spark: SparkSession, pages: DataFrame, log_dir: str, segment: int | None = None) -> DataFrame:
+def new_fingerprints(
+    spark: SparkSession, pages: DataFrame, log_dir: str, segment: int | None = None, writer: str = "direct"
+) -> DataFrame:
     """First records of the batch whose fingerprint the log does not hold yet."""
     records = snapshot_scan(pages).join(poll_starts(distinct_pages(pages)), "poll_id")
     first = first_per_fingerprint(records)
-    earlier = _earlier(spark, log_dir, segment)
+    earlier = _earlier(spark, log_dir, segment, writer)
     if earlier is not None:
         seen = earlier.select(*[F.col("raw")[c].alias(f"_s_{c}") for c in FINGERPRINT])
         cond = [first[c].eqNullSafe(seen[f"_s_{c}"]) for c in FINGERPRINT]
@@ -69,16 +75,17 @@ def encode_envelopes(first: DataFrame, source: str, offset_base: Column | int =
 
 
 def publish(
-    spark: SparkSession, pages: DataFrame, log_dir: str, counts_dir: str, segment: int, source: str = "feed"
+    spark: SparkSession, pages: DataFrame, log_dir: str, counts_dir: str, segment: int, source: str = "feed",
+    writer: str = "direct",
 ) -> None:
-    """Appends the batch's new envelopes to the log as segment ``segment``.
+    """Appends the batch's new envelopes to the log as ``writer``'s segment ``segment``.
 
     The batch's per-poll fetched, published and skipped counts are written
     first (to ``counts_dir``), while the log does not yet hold the batch;
     then the envelopes. Both writes replace their own segment folder, so a
     replayed batch leaves the same result.
     """
-    first = new_fingerprints(spark, pages, log_dir, segment)
+    first = new_fingerprints(spark, pages, log_dir, segment, writer)
     published = first.groupBy("poll_id").agg(F.count(F.lit(1)).alias("published"))
     fetched = snapshot_scan(pages).groupBy("poll_id").agg(F.count(F.lit(1)).alias("fetched"))
     polls = distinct_pages(pages).select("poll_id").distinct()
@@ -89,12 +96,10 @@ def publish(
         .select("poll_id", F.coalesce("fetched", zero).alias("fetched"), F.coalesce("published", zero).alias("published"))
         .withColumn("skipped", F.col("fetched") - F.col("published"))
     )
-    counts.write.mode("overwrite").parquet(os.path.join(counts_dir, f"segment={segment}"))
-    earlier = _earlier(spark, log_dir, segment)
+    counts.write.mode("overwrite").parquet(_folder(counts_dir, writer, segment))
+    earlier = _earlier(spark, log_dir, segment, writer)
     base = 0 if earlier is None else earlier.agg(F.coalesce(F.max("log_offset") + 1, F.lit(0))).first()[0]
-    encode_envelopes(first, source, int(base)).write.mode("overwrite").parquet(
-        os.path.join(log_dir, f"segment={segment}")
-    )
+    encode_envelopes(first, source, int(base)).write.mode("overwrite").parquet(_folder(log_dir, writer, segment))
 
 
 def published_rows(spark: SparkSession, log_dir: str) -> DataFrame:

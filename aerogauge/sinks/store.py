@@ -6,8 +6,9 @@ of the dates it touches only, and the new rows are appended. Replaying a
 batch finds its rows already stored and appends nothing.
 
 ``UpsertTable`` keeps last-write-wins tables without a table format: each
-write lands in its own ``batch_id=N`` folder (rewriting that folder, so a
-replayed batch replaces itself), and a read keeps the newest row per key.
+write lands in its own ``writer=W/batch_id=N`` folder. A writer that replays
+a batch replaces that folder only, so streams, backfills and restarted jobs
+never overwrite each other. A read keeps the row last written per key.
 ``compact`` folds all batches into one, written beside the old ones.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -94,35 +96,32 @@ class UpsertTable:
         return self.spark.read.parquet(self.path)
 
     def read(self, keep_batch_id: bool = False) -> DataFrame:
-        """The newest row per key across all batches."""
-        w = Window.partitionBy(*self.key).orderBy(F.col("batch_id").desc())
-        newest = self.batches().withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+        """The row last written per key, across all writers and batches."""
+        w = Window.partitionBy(*self.key).orderBy(F.desc("updated_at"), F.desc("batch_id"), F.desc("writer"))
+        newest = self.batches().withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "writer")
         return newest if keep_batch_id else newest.drop("batch_id")
 
-    def next_batch_id(self) -> int:
-        if not self.exists():
-            return 0
-        top = self.batches().agg(F.max("batch_id")).first()[0]
-        return 0 if top is None else int(top) + 1
-
     def upsert(
-        self, delta: DataFrame, batch_id: int | None = None, updated_at: Column | None = None, count: bool = True
+        self, delta: DataFrame, batch_id: int | None = None, updated_at: Column | None = None, count: bool = True,
+        writer: str = "direct",
     ) -> int | None:
-        """Writes a delta as batch ``batch_id`` (the next one when omitted),
-        stamping updated_at on every row, changed or not; returns its row
-        count, read back from what was written, unless ``count`` is false."""
+        """Writes a delta, stamping updated_at on every row, changed or not.
+
+        A writer that may replay its batches, such as a stream, names itself
+        and the batch; a write without ``batch_id`` stands for itself. Returns
+        the row count, read back from what was written, unless ``count`` is
+        false."""
         if batch_id is None:
-            batch_id = self.next_batch_id()
+            writer, batch_id = uuid.uuid4().hex, 0
         rows = delta.withColumn("updated_at", updated_at if updated_at is not None else stamp())
-        rows.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
-        if not count:
-            return None
-        return self.spark.read.parquet(os.path.join(self.path, f"batch_id={batch_id}")).count()
+        folder = os.path.join(self.path, f"writer=w-{writer}", f"batch_id={batch_id}")
+        rows.write.mode("overwrite").parquet(folder)
+        return self.spark.read.parquet(folder).count() if count else None
 
     def compact(self, target_path: str) -> "UpsertTable":
         """Folds every batch into one batch of a new table at ``target_path``."""
         out = UpsertTable(self.spark, target_path, self.key)
-        self.read().write.mode("overwrite").parquet(os.path.join(target_path, "batch_id=0"))
+        self.read().write.mode("overwrite").parquet(os.path.join(target_path, "writer=w-compact", "batch_id=0"))
         return out
 
 

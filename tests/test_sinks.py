@@ -74,3 +74,14 @@ def test_backfill_then_reports_read_stored_tables(spark, data_dir):
     a = r.stations_latest(stored.hourly, stored.completeness, stored.jumps, "2026-03-08 00:30:00")
     b = r.stations_latest(fresh.hourly, fresh.completeness, fresh.jumps, "2026-03-08 00:30:00")
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+
+
+def test_writers_never_overwrite_each_other(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path / "t"), ["k"])
+    rows = lambda *r: spark.createDataFrame(list(r), "k int, v string")
+    table.upsert(rows((1, "a")), batch_id=0, writer="stream")
+    table.upsert(rows((2, "late")))
+    table.upsert(rows((3, "b")), batch_id=1, writer="stream")
+    table.upsert(rows((4, "c")), batch_id=0, writer="restarted")
+    table.upsert(rows((3, "again")), batch_id=1, writer="stream")
+    assert {r["k"]: r["v"] for r in table.read().collect()} == {1: "a", 2: "late", 3: "again", 4: "c"}
