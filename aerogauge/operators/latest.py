@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerogauge.operators.numbering import numbered
+
 
 def latest_per(df: DataFrame, keys: Sequence[str], ts_col: str) -> DataFrame:
     """The row with the largest ``ts_col`` in each group of ``keys``.
@@ -20,15 +22,12 @@ def latest_per(df: DataFrame, keys: Sequence[str], ts_col: str) -> DataFrame:
 
 
 def ranked(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Adds a 1-based rank in the given order.
-
-    Used for per-station and per-city listings, whose size is bounded by
-    the number of monitoring stations, not by the volume of readings.
-    """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    """Adds a 1-based rank in the given order, without one task sorting all rows."""
+    return numbered(df, order, name).withColumn(name, F.col(name).cast("int"))
 
 
 def top_ranked(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
     """The first k rows in the given order, with their rank; each task keeps
     only its own first k before rows meet in one place."""
-    return ranked(df, order, name).where(F.col(name) <= k)
+    place = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return df.withColumn(name, place).where(F.col(name) <= k)

@@ -307,19 +307,15 @@ def city_directory(latest: DataFrame) -> DataFrame:
 
 def city_headline(latest: DataFrame) -> DataFrame:
     """Per city, the worst station with an index, else its first station."""
-    rows = latest.where(F.col("city").isNotNull() & (F.col("city") != ""))
-    w = Window.partitionBy("city").orderBy(F.col("aqi").isNull().asc(), F.col("rank").asc())
+    station = F.struct("station", "aqi", "category")
     return (
-        rows.select(
-            "city",
-            "station",
-            "aqi",
-            "category",
-            F.row_number().over(w).alias("_pick"),
-            F.count(F.lit(1)).over(Window.partitionBy("city")).alias("stations"),
+        latest.where(F.col("city").isNotNull() & (F.col("city") != ""))
+        .groupBy("city")
+        .agg(
+            F.min_by(station, F.struct(F.col("aqi").isNull(), "rank")).alias("pick"),
+            F.count(F.lit(1)).alias("stations"),
         )
-        .where(F.col("_pick") == 1)
-        .select("city", "station", "aqi", "category", "stations")
+        .select("city", "pick.station", "pick.aqi", "pick.category", "stations")
     )
 
 

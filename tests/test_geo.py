@@ -12,18 +12,21 @@ def _km(spark, a, b):
     return df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).first()[0]
 
 
-def test_zero_distance(spark):
-    assert _km(spark, (19.07, 72.87), (19.07, 72.87)) == 0.0
+DEGREE = 6371.0088 * 3.141592653589793 / 180
 
 
-def test_short_distance_both_ways(spark):
-    a, b = (19.0522, 72.9005), (19.0596, 72.8295)
-    assert _km(spark, a, b) == pytest.approx(7.5, abs=0.2)
-    assert _km(spark, b, a) == pytest.approx(_km(spark, a, b))
-
-
-def test_long_distance(spark):
-    assert _km(spark, (18.97, 72.83), (28.61, 77.21)) == pytest.approx(1150, abs=15)
+@pytest.mark.parametrize(
+    "a, b, km",
+    [((41.5, -3.25), (41.5, -3.25), 0.0),
+     # Along a meridian and the equator a degree is a 360th of the circle.
+     ((10.0, 33.0), (12.5, 33.0), 2.5 * DEGREE), ((0.0, 179.0), (0.0, -178.0), 3 * DEGREE),
+     ((-90.0, 12.0), (0.0, 140.0), 90 * DEGREE),
+     # On the 60th parallel it is half as long.
+     ((60.0, 20.0), (60.0, 20.04), 0.02 * DEGREE)],
+)
+def test_worked_distances(spark, a, b, km):
+    assert _km(spark, a, b) == pytest.approx(km, rel=1e-6, abs=1e-9)
+    assert _km(spark, b, a) == pytest.approx(km, rel=1e-6, abs=1e-9)
 
 
 def test_antipodes_are_capped(spark):
@@ -40,10 +43,17 @@ def test_coverage(spark, d, label):
     assert df.select(coverage(F.col("d"))).first()[0] == label
 
 
+@pytest.mark.parametrize("d", [-0.1, float("nan")])
+def test_impossible_distances_fail(spark, d):
+    df = spark.createDataFrame([(d,)], "d double")
+    with pytest.raises(Exception, match="impossible distance"):
+        df.select(coverage(F.col("d"))).collect()
+
+
 @pytest.mark.parametrize(
     "lat, lon, ok",
     [(91.0, 0.0, False), (-91.0, 0.0, False), (0.0, 181.0, False), (0.0, -181.0, False),
-     (19.07, 72.87, True), (90.0, 180.0, True), (float("nan"), 0.0, False), (None, 0.0, False)],
+     (44.1, -7.9, True), (90.0, 180.0, True), (float("nan"), 0.0, False), (None, 0.0, False)],
 )
 def test_valid_point(spark, lat, lon, ok):
     df = spark.createDataFrame([(lat, lon)], "lat double, lon double")
