@@ -114,6 +114,8 @@ class PieceCodec:
 
     def shortest_path(self, text: str) -> list[str]:
         """The pieces of a normalised text; characters without a piece stand alone."""
+        if self.kind == BPE:
+            return self._only_path(text)
         n, costly = len(text), 1e6
         cost, back = [0.0] + [math.inf] * n, [""] * (n + 1)
         for at in range(n):
@@ -132,6 +134,31 @@ class PieceCodec:
             n -= len(back[n])
         return out[::-1]
 
+    def _only_path(self, text: str) -> list[str]:
+        """The shortest path where pieces weigh nothing or may not follow each
+        other. One piece alone can end at each place, so the first is kept."""
+        n, trie, ids, follows = len(text), self.trie, self.ids, self.follows
+        back: list[str | None] = [""] + [None] * n
+        for at in range(n):
+            before = back[at]
+            if before is None:
+                continue
+            for end in range(at + 1, n + 1):
+                piece = text[at:end]
+                if piece not in trie:
+                    break
+                if back[end] is None and piece in ids:
+                    free = follows.get((before, piece))
+                    if free or free is None and self._weight(before, piece) == 0:
+                        back[end] = piece
+            if text[at] not in ids:
+                back[at + 1] = text[at]
+        out = []
+        while n:
+            out.append(back[n])
+            n -= len(back[n])
+        return out[::-1]
+
     def _ids(self, piece: str) -> list[int]:
         if piece in self.ids:
             return [self.ids[piece]]
