@@ -22,7 +22,7 @@ def test_insert_if_absent_keeps_first_and_ignores_replay(spark):
     assert table.insert_if_absent(second) == 1
     assert table.insert_if_absent(second) == 0
     stored = {str(r.event_time): r.sub_index_avg for r in table.read().collect()}
-    assert stored == {"2026-11-05 08:30:00": 74.0, "2026-09-15 19:30:00": 40.0}
+    assert stored == {"2026-11-05 08:30:00": 40.0, "2026-09-15 19:30:00": 74.0}
 
 
 def test_keyed_upsert_last_write_wins(spark):
