@@ -77,14 +77,19 @@ class PieceCodec:
         special = {i for i in range(len(self.names))
                    if names.is_byte(i) or names.is_control(i) or names.is_unknown(i) or names.is_unused(i)}
         self.ids = {n: i for i, n in enumerate(self.names) if i not in special}
-        self.score = [names.get_score(i) for i in range(len(self.names))]
+        self.rank = {n: names.get_score(i) for n, i in self.ids.items()}
         self.trie = {n[:k] for n in self.ids for k in range(1, len(n) + 1)}
+        self.longest = max(map(len, self.ids))
         # Two neighbours that no piece holds side by side are always cut apart.
         self.joined = {n[k:k + 2] for n in self.ids for k in range(len(n) - 1)}
         if any(pair[1] == SPACE != pair[0] for pair in self.joined):
             raise ValueError(f"{path} has pieces that reach into the next word")
+        # A word is a run of spaces and what follows up to the next space or line.
+        line = "" if any("\n" in pair for pair in self.joined) else "\n"
+        self.word = re.compile(f"{SPACE}+[^{SPACE}{line}]*|[^{SPACE}{line}]+" + (line and "|\n+"))
         self.follows: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.coded: dict[str, bytes] = {}
         self.surface = [b"" if i in special else n.replace(SPACE, " ").encode() for i, n in enumerate(self.names)]
         for byte, i in self.bytes.items():
             self.surface[i] = bytes([byte])
@@ -92,23 +97,26 @@ class PieceCodec:
 
     def _merged(self, text: str) -> list[str]:
         """Byte-pair merging: the neighbours with the best joint piece first."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda i: (self._rank(parts[i] + parts[i + 1]), -i))
-            if self._rank(parts[best] + parts[best + 1]) == -math.inf:
-                break
-            parts[best:best + 2] = [parts[best] + parts[best + 1]]
+        parts, rank = list(text), self.rank.get
+        joint = [rank(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+        while joint and (best := max(joint)) > -math.inf:
+            i = joint.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del joint[i]
+            if i:
+                joint[i - 1] = rank(parts[i - 1] + parts[i], -math.inf)
+            if i < len(joint):
+                joint[i] = rank(parts[i] + parts[i + 1], -math.inf)
         return parts
 
-    def _rank(self, piece: str) -> float:
-        return self.score[self.ids[piece]] if piece in self.ids else -math.inf
-
     def _weight(self, before: str, piece: str) -> float:
         """What it costs to read ``piece`` after ``before``."""
         if self.kind != BPE:
-            return -self._rank(piece)
+            return -self.rank[piece]
         pair = before, piece
         if pair not in self.follows:
+            if before and before[-1] + piece[0] not in self.joined:
+                before = ""
             self.follows[pair] = self._merged(before + piece) == ([before, piece] if before else [piece])
         return 0.0 if self.follows[pair] else math.inf
 
@@ -136,45 +144,44 @@ class PieceCodec:
 
     def _only_path(self, text: str) -> list[str]:
         """The shortest path where pieces weigh nothing or may not follow each
-        other. One piece alone can end at each place, so the first is kept."""
-        n, trie, ids, follows = len(text), self.trie, self.ids, self.follows
-        back: list[str | None] = [""] + [None] * n
-        for at in range(n):
-            before = back[at]
-            if before is None:
-                continue
-            for end in range(at + 1, n + 1):
+        other: any path that gets through. Long pieces are tried first. Only one
+        piece can end at each place, so a place that led nowhere stays closed."""
+        n, ids, follows, longest = len(text), self.ids, self.follows, self.longest
+        path, closed, at, end = [""], set(), 0, min(len(text), self.longest)
+        while at < n:
+            before = path[-1]
+            while end > at:
                 piece = text[at:end]
-                if piece not in trie:
-                    break
-                if back[end] is None and piece in ids:
+                if piece in ids:
                     free = follows.get((before, piece))
-                    if free or free is None and self._weight(before, piece) == 0:
-                        back[end] = piece
-            if text[at] not in ids:
-                back[at + 1] = text[at]
-        out = []
-        while n:
-            out.append(back[n])
-            n -= len(back[n])
-        return out[::-1]
-
-    def _ids(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.bytes[b] for b in piece.encode()] if self.bytes else [self.unknown]
+                    if (free or free is None and self._weight(before, piece) == 0) and end not in closed:
+                        break
+                elif end == at + 1:
+                    break
+                end -= 1
+            if end > at:
+                path.append(piece)
+                at, end = end, min(n, end + longest)
+            else:
+                closed.add(at)
+                at, end = at - len(path.pop()), at - 1
+        return path[1:]
+
+    def _coded(self, piece: str) -> bytes:
+        """The ids of a piece or of a character without one."""
+        ids = [self.bytes[b] for b in piece.encode()] if self.bytes else [self.unknown]
+        return np.array([self.ids[piece]] if piece in self.ids else ids, "<i4").tobytes()
 
     def _word(self, word: str) -> bytes:
-        """Ids of one word, cut where no piece can reach across."""
-        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.joined]
-        out = b""
+        """Ids of one word. A long one is cut where no piece can reach across."""
+        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.joined] if len(word) > 24 else []
+        out = []
         for a, b in zip([0, *cuts], [*cuts, len(word)]):
-            part = word[a:b]
-            if part not in self.known:
-                ids = [i for p in self.shortest_path(part) for i in self._ids(p)]
-                self.known[part] = np.array(ids, "<i4").tobytes()
-            out += self.known[part]
-        return out
+            for piece in self.shortest_path(word[a:b]):
+                if piece not in self.coded:
+                    self.coded[piece] = self._coded(piece)
+                out.append(self.coded[piece])
+        return b"".join(out)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
@@ -182,8 +189,7 @@ class PieceCodec:
             text = re.sub(" +", " ", text.strip(" "))
         if not text:
             return b""
-        # A word is a run of spaces and what follows up to the next space.
-        words = re.findall(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", self.prefix + text.replace(" ", SPACE))
+        words = self.word.findall(self.prefix + text.replace(" ", SPACE))
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
         if len(self.follows) > 4 * _CACHED_WORDS:
