@@ -25,3 +25,9 @@ def coverage(distance_km: Column) -> Column:
     impossible = F.isnan(distance_km) | (distance_km < 0)
     wrong = F.raise_error(F.concat(F.lit("impossible distance: "), distance_km.cast("string"))).cast("string")
     return F.when(impossible, wrong).when(distance_km.isNotNull(), expr.otherwise(rules.COVERAGE_FAR))
+
+
+def coverage_note(label: Column) -> Column:
+    """The explanation that goes with a coverage label."""
+    pairs = [F.lit(text) for pair in rules.COVERAGE_NOTES.items() for text in pair]
+    return F.create_map(*pairs)[label]

@@ -39,7 +39,7 @@ _PY_SPECIAL = r"(?i)^[+-]?(?:inf|infinity|nan)$"
 # An ISO-8601 date or date-time with optional fraction and zone designator.
 _ISO_DATETIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:[T ][0-9]{2}(?::[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)?"
+    r"(?:[T ][0-9]{2}(?::[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
     r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$"
 )
 

@@ -48,12 +48,25 @@ def _dominant(worst: Column) -> Column:
     return expr
 
 
-def index_columns(wide: DataFrame, thresholds: rules.Thresholds = rules.DEFAULTS) -> DataFrame:
-    """Adds aqi, dominant, category and insufficient_reason to pivoted rows."""
+def verdict_columns(pollutants: Column, thresholds: rules.Thresholds = rules.DEFAULTS) -> list[Column]:
+    """aqi, dominant, category and insufficient_reason from the seven pollutant
+    columns and the number of pollutants that count."""
     worst = F.greatest(*[F.col(c) for c, _ in rules.POLLUTANT_COLUMNS])
-    few = F.col("pollutants_reporting") < thresholds.min_pollutants
+    few = pollutants < thresholds.min_pollutants
     no_pm = F.col("pm25").isNull() & F.col("pm10").isNull()
     sufficient = ~few & ~no_pm
+    return [
+        F.when(sufficient, worst.cast("int")).alias("aqi"),
+        F.when(sufficient, _dominant(worst)).alias("dominant"),
+        F.when(sufficient, index_band(worst)).alias("category"),
+        F.when(few, F.lit(rules.REASON_FEW_POLLUTANTS))
+        .when(no_pm, F.lit(rules.REASON_NO_PM))
+        .alias("insufficient_reason"),
+    ]
+
+
+def index_columns(wide: DataFrame, thresholds: rules.Thresholds = rules.DEFAULTS) -> DataFrame:
+    """Adds aqi, dominant, category and insufficient_reason to pivoted rows."""
     return wide.select(
         "station",
         "hour_ts",
@@ -63,12 +76,7 @@ def index_columns(wide: DataFrame, thresholds: rules.Thresholds = rules.DEFAULTS
         "longitude",
         *[c for c, _ in rules.POLLUTANT_COLUMNS],
         "pollutants_reporting",
-        F.when(sufficient, worst.cast("int")).alias("aqi"),
-        F.when(sufficient, _dominant(worst)).alias("dominant"),
-        F.when(sufficient, index_band(worst)).alias("category"),
-        F.when(few, F.lit(rules.REASON_FEW_POLLUTANTS))
-        .when(no_pm, F.lit(rules.REASON_NO_PM))
-        .alias("insufficient_reason"),
+        *verdict_columns(F.col("pollutants_reporting"), thresholds),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerogauge import rules
-from aerogauge.functions.bands import coverage
+from aerogauge.functions.bands import coverage, coverage_note
 from aerogauge.functions.geo import valid_point
 from aerogauge.operators.nearest import k_nearest
 
@@ -82,3 +82,22 @@ def point_air_report(nearest: DataFrame, latest: DataFrame, labels: DataFrame) -
             "label",
         )
     )
+
+
+def coverage_map(points: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Requests and their coverage per one-degree cell of the map, from each
+    point's nearest live station. Points with equal coordinates count each."""
+    first = nearest.where(F.col("rank") == 1).select("point_id", "station", "distance_km", "confidence")
+    cells = ["cell_lat", "cell_lon", "confidence"]
+    return (
+        points.select("point_id", F.floor("lat").cast("int").alias("cell_lat"), F.floor("lon").cast("int").alias("cell_lon"))
+        .join(first, "point_id")
+        .groupBy(*cells)
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_distinct("station").alias("stations"),
+            F.min("distance_km").alias("min_km"),
+            F.max("distance_km").alias("max_km"),
+        )
+        .select(*cells, coverage_note(F.col("confidence")).alias("explanation"), "requests", "stations", "min_km", "max_km")
+    )

@@ -10,7 +10,7 @@ from aerogauge.operators import ingest, profile
 from aerogauge.session import run_folder, use_utc
 from aerogauge.sinks import rawlog
 from aerogauge.sources import pages as pg
-from aerogauge.sources.tables import read_catalogue, read_feed_pages
+from aerogauge.sources.tables import read_catalogue, read_envelopes, read_feed_pages
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +99,8 @@ def census_by_pollutant(spark: SparkSession, folder: str) -> DataFrame:
 def top_providers(spark: SparkSession, folder: str) -> DataFrame:
     """The eight largest data providers."""
     return profile.top_providers(_catalogue(spark, folder))
+
+
+def feed_log_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every reading the feed listed reached the raw log, per poll."""
+    return ingest.feed_log_audit(_pages(spark, folder), read_envelopes(spark, folder))

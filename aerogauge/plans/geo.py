@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerogauge.operators import geo
 from aerogauge.operators import reports as r
@@ -60,3 +61,11 @@ def point_air_report(spark: SparkSession, folder: str, as_of=SAMPLE_AS_OF) -> Da
     """'Air near me' for every accepted point."""
     g, latest, near = _nearest(spark, folder, as_of)
     return geo.point_air_report(near, latest, r.completeness_label(g.hourly, g.completeness))
+
+
+def coverage_map(spark: SparkSession, folder: str, as_of=SAMPLE_AS_OF) -> DataFrame:
+    """Where people ask for air quality, and how well live monitors cover them.
+    Only each point's nearest station is searched, however many it asked for."""
+    checkpoint_root(spark)
+    points = geo.accepted_points(_points(spark, folder)).withColumn("max_results", F.lit(1))
+    return geo.coverage_map(points, geo.nearest_stations(points, _live(load_gold(spark, folder), as_of)))

@@ -86,6 +86,13 @@ COVERAGE_BANDS = (
 )
 COVERAGE_FAR = "not_covered"
 
+# What each coverage label means to the person who asked.
+COVERAGE_NOTES = {
+    "representative": "within 5 km - this station reflects your local air",
+    "indicative": "5-25 km away - a regional indication, not your street",
+    "not_covered": "over 25 km away - no monitor covers your location",
+}
+
 # Age buckets of feed readings, in hours (upper bounds exclusive).
 AGE_BUCKETS = (
     (2.0, "<2h"),

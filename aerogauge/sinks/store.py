@@ -9,7 +9,7 @@ batch finds its rows already stored and appends nothing.
 write lands in its own ``writer=W/batch_id=N`` folder. A writer that replays
 a batch replaces that folder only, so streams, backfills and restarted jobs
 never overwrite each other. A read keeps the row last written per key.
-``compact`` folds all batches into one, written beside the old ones.
+``compact`` folds all batches so far into one that takes their place.
 """
 
 from __future__ import annotations
@@ -34,6 +34,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _batch_folder(file: str) -> str:
+    """The ``writer=W/batch_id=N`` part of a stored file's path."""
+    return "/".join(file.split("/")[-3:-1])
+
+
 def stamp(value: dt.datetime | None = None) -> Column:
     """The write time stamped on rows, as a literal fixed when the write
     starts: if a lost block is recomputed, its rows get the same time."""
@@ -93,12 +98,25 @@ class UpsertTable:
         return _exists(self.spark, self.path)
 
     def batches(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        """All stored rows, but for batches that a compaction has folded."""
+        table = self.spark.read.parquet(self.path)
+        if not _exists(self.spark, self._folded):
+            return table
+        folded = {r.folder for r in self.spark.read.parquet(self._folded).collect()}
+        files = [f for f in table.inputFiles() if _batch_folder(f) not in folded]
+        return self.spark.read.option("basePath", self.path).parquet(*files)
+
+    @property
+    def _folded(self) -> str:
+        return os.path.join(self.path, "_folded")
+
+    def _newest(self, batches: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*self.key).orderBy(F.desc("updated_at"), F.desc("batch_id"), F.desc("writer"))
+        return batches.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "writer")
 
     def read(self, keep_batch_id: bool = False) -> DataFrame:
         """The row last written per key, across all writers and batches."""
-        w = Window.partitionBy(*self.key).orderBy(F.desc("updated_at"), F.desc("batch_id"), F.desc("writer"))
-        newest = self.batches().withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "writer")
+        newest = self._newest(self.batches())
         return newest if keep_batch_id else newest.drop("batch_id")
 
     def upsert(
@@ -118,11 +136,27 @@ class UpsertTable:
         rows.write.mode("overwrite").parquet(folder)
         return self.spark.read.parquet(folder).count() if count else None
 
-    def compact(self, target_path: str) -> "UpsertTable":
-        """Folds every batch into one batch of a new table at ``target_path``."""
-        out = UpsertTable(self.spark, target_path, self.key)
-        self.read().write.mode("overwrite").parquet(os.path.join(target_path, "writer=w-compact", "batch_id=0"))
-        return out
+    def compact(self) -> None:
+        """Stores every key once, with its current row, in place of all batches
+        written so far.
+
+        The rows are written as one more batch, sorted so that reads of a time
+        range skip files, and only then are the old batches marked as folded.
+        Readers see the same rows at every moment, and batches that writers
+        add meanwhile stay. Folded files are no longer read, but they are left
+        in place: a reader may still hold them, and old files are for the
+        storage's own clean-up rules. Run one compaction of a table at a time.
+        """
+        batches = self.batches()
+        folders = sorted({_batch_folder(f) for f in batches.inputFiles()})
+        if len(folders) < 2:
+            return
+        rows = self._newest(batches).drop("batch_id")
+        order = list(reversed(self.key))
+        target = os.path.join(self.path, f"writer=w-{uuid.uuid4().hex}", "batch_id=0")
+        rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(target)
+        marks = self.spark.createDataFrame([(f,) for f in folders], "folder string")
+        marks.coalesce(1).write.mode("append").parquet(self._folded)
 
 
 def keyed_upsert(target: DataFrame, delta: DataFrame, key: Sequence[str], updated_at: Column | None = None) -> DataFrame:

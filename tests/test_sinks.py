@@ -85,3 +85,33 @@ def test_writers_never_overwrite_each_other(spark, tmp_path):
     table.upsert(rows((4, "c")), batch_id=0, writer="restarted")
     table.upsert(rows((3, "again")), batch_id=1, writer="stream")
     assert {r["k"]: r["v"] for r in table.read().collect()} == {1: "a", 2: "late", 3: "again", 4: "c"}
+
+
+def test_compaction_replaces_the_table_and_keeps_later_writes(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path / "t"), ["k"])
+    rows = lambda *r: spark.createDataFrame(list(r), "k int, v string")
+    for n in range(3):
+        table.upsert(rows((1, f"v{n}"), (10 + n, "x")), batch_id=n, writer="stream")
+    held = table.read()
+    before = sorted(map(tuple, held.collect()))
+    table.compact()
+    assert table.batches().count() == 4
+    assert sorted(map(tuple, table.read().collect())) == before
+    assert sorted(map(tuple, held.collect())) == before
+    table.compact()
+    assert table.batches().count() == 4
+    table.upsert(rows((1, "new")), batch_id=3, writer="stream")
+    assert {r["k"]: r["v"] for r in table.read().collect()} == {1: "new", 10: "x", 11: "x", 12: "x"}
+    table.compact()
+    assert table.batches().count() == 4
+
+
+def test_drift_names_missing_extra_and_changed_keys(spark):
+    from aerogauge.sinks.replica import drift
+
+    table = lambda *r: spark.createDataFrame(list(r), "station string, hour_ts int, b int, a int, updated_at int")
+    replica = table(("same", 1, 1, None, 0), ("extra", 1, 1, 1, 0), ("changed", 1, 1, None, 0))
+    source = table(("same", 1, 1, None, 9), ("missing", 1, 1, 1, 0), ("changed", 1, 2, 3, 0))
+    got = {r.station: (r.pollutant, r.difference, r.differing_columns)
+           for r in drift("t", replica, source, ("station", "hour_ts")).collect()}
+    assert got == {"extra": (None, "extra", None), "missing": (None, "missing", None), "changed": (None, "changed", ["a", "b"])}
