@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,11 +34,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _batch_folder(file: str) -> str:
+def batch_folder(file: str) -> str:
     """The ``writer=W/batch_id=N`` part of a stored file's path."""
     return "/".join(file.split("/")[-3:-1])
 
 
+def read_marks(spark: SparkSession, path: str) -> set[str]:
+    """Batch folders noted at a path, such as those already folded."""
+    return {r.folder for r in spark.read.parquet(path).collect()} if _exists(spark, path) else set()
+
+
+def add_marks(spark: SparkSession, path: str, folders: Sequence[str]) -> None:
+    spark.createDataFrame([(f,) for f in folders], "folder string").coalesce(1).write.mode("append").parquet(path)
+
+
 def stamp(value: dt.datetime | None = None) -> Column:
     """The write time stamped on rows, as a literal fixed when the write
     starts: if a lost block is recomputed, its rows get the same time."""
@@ -97,26 +106,30 @@ class UpsertTable:
     def exists(self) -> bool:
         return _exists(self.spark, self.path)
 
-    def batches(self) -> DataFrame:
-        """All stored rows, but for batches that a compaction has folded."""
+    def batches(self, without: Collection[str] = ()) -> DataFrame:
+        """All stored rows, but for batches that a compaction has folded and
+        those whose folders are named in ``without``."""
         table = self.spark.read.parquet(self.path)
-        if not _exists(self.spark, self._folded):
+        unread = set(without) | read_marks(self.spark, self._folded)
+        if not unread:
             return table
-        folded = {r.folder for r in self.spark.read.parquet(self._folded).collect()}
-        files = [f for f in table.inputFiles() if _batch_folder(f) not in folded]
+        files = [f for f in table.inputFiles() if batch_folder(f) not in unread]
+        if not files:
+            return self.spark.createDataFrame([], table.schema)
         return self.spark.read.option("basePath", self.path).parquet(*files)
 
     @property
     def _folded(self) -> str:
         return os.path.join(self.path, "_folded")
 
-    def _newest(self, batches: DataFrame) -> DataFrame:
+    def newest(self, batches: DataFrame) -> DataFrame:
+        """The row last written per key among some batches."""
         w = Window.partitionBy(*self.key).orderBy(F.desc("updated_at"), F.desc("batch_id"), F.desc("writer"))
         return batches.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "writer")
 
     def read(self, keep_batch_id: bool = False) -> DataFrame:
         """The row last written per key, across all writers and batches."""
-        newest = self._newest(self.batches())
+        newest = self.newest(self.batches())
         return newest if keep_batch_id else newest.drop("batch_id")
 
     def upsert(
@@ -148,15 +161,14 @@ class UpsertTable:
         storage's own clean-up rules. Run one compaction of a table at a time.
         """
         batches = self.batches()
-        folders = sorted({_batch_folder(f) for f in batches.inputFiles()})
+        folders = sorted({batch_folder(f) for f in batches.inputFiles()})
         if len(folders) < 2:
             return
-        rows = self._newest(batches).drop("batch_id")
+        rows = self.newest(batches).drop("batch_id")
         order = list(reversed(self.key))
         target = os.path.join(self.path, f"writer=w-{uuid.uuid4().hex}", "batch_id=0")
         rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(target)
-        marks = self.spark.createDataFrame([(f,) for f in folders], "folder string")
-        marks.coalesce(1).write.mode("append").parquet(self._folded)
+        add_marks(self.spark, self._folded, folders)
 
 
 def keyed_upsert(target: DataFrame, delta: DataFrame, key: Sequence[str], updated_at: Column | None = None) -> DataFrame:

@@ -19,15 +19,15 @@ def test_publish_once_per_fingerprint_and_validate(spark):
     log, counts = os.path.join(root, "log"), os.path.join(root, "counts")
     t1 = dt.datetime(2026, 3, 7, 22, 30)
     first = [raw(last_update="08-03-2026 03:00:00"), raw(pollutant_id="NO2", last_update="08-03-2026 03:00:00")]
-    # The second poll repeats the PM2.5 slot with a revised average and adds a new hour.
+    # The second poll repeats the PM10 slot with a revised average and adds a new hour.
     second = [raw(avg_value="99", last_update="08-03-2026 03:00:00"), raw(last_update="8-3-2026 4:00:00")]
     rawlog.publish(spark, _page(spark, 1, t1, first), log, counts, 0)
     rawlog.publish(spark, _page(spark, 2, t1 + dt.timedelta(minutes=10), second), log, counts, 1)
     rawlog.publish(spark, _page(spark, 2, t1 + dt.timedelta(minutes=10), second), log, counts, 1)
     rows = rawlog.published_rows(spark, log).collect()
     assert len(rows) == 3
-    pm = {r.last_update: r for r in rows if r.pollutant_id == "PM2.5"}
-    assert pm["08-03-2026 03:00:00"].avg_value == "40" and pm["08-03-2026 03:00:00"].poll_id == 1
+    pm = {r.last_update: r for r in rows if r.pollutant_id == "PM10"}
+    assert pm["08-03-2026 03:00:00"].avg_value == "74" and pm["08-03-2026 03:00:00"].poll_id == 1
     assert pm["8-3-2026 4:00:00"].event_time == dt.datetime(2026, 3, 7, 22, 30)
     per_poll = {r.poll_id: (r.fetched, r.published, r.skipped) for r in spark.read.parquet(counts).collect()}
     assert per_poll == {1: (2, 2, 0), 2: (2, 1, 1)}

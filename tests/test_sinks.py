@@ -115,3 +115,23 @@ def test_drift_names_missing_extra_and_changed_keys(spark):
     got = {r.station: (r.pollutant, r.difference, r.differing_columns)
            for r in drift("t", replica, source, ("station", "hour_ts")).collect()}
     assert got == {"extra": (None, "extra", None), "missing": (None, "missing", None), "changed": (None, "changed", ["a", "b"])}
+
+
+def test_slow_writes_still_reach_the_replica(spark, tmp_path):
+    import datetime as dt
+
+    from aerogauge.sinks.replica import drift, sync_batches
+
+    source = UpsertTable(spark, str(tmp_path / "source"), ["station", "hour_ts"])
+    rows = lambda *r: spark.createDataFrame(list(r), "station string, hour_ts int, v string")
+    synced = lambda: sync_batches(spark, {"t": source}, str(tmp_path / "replica")).first().synced
+    source.upsert(rows(("a", 1, "x"), ("b", 1, "x")))
+    assert (synced(), synced()) == (2, 0)
+    # This write began an hour before the last round and ended after it.
+    began = F.lit(dt.datetime.now() - dt.timedelta(hours=1))
+    source.upsert(rows(("a", 1, "older"), ("c", 1, "late")), updated_at=began)
+    assert synced() == 2
+    replica = UpsertTable(spark, str(tmp_path / "replica" / "t"), source.key)
+    assert drift("t", replica.read(), source.read(), ("station", "hour_ts")).count() == 0
+    source.compact()
+    assert (synced(), synced()) == (3, 0)
