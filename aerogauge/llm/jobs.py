@@ -23,7 +23,7 @@ def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
-    return packing.pack_documents(_table(spark, folder, "documents")).select(
+    return packing.with_checksum(packing.pack_documents(_table(spark, folder, "documents"))).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 

@@ -7,17 +7,19 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerogauge.llm import arrays
-from aerogauge.session import checkpoint_root, ship_package
+from aerogauge.session import run_folder, ship_package
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids array<int>"
 # Characters that Python's split() takes for white space and the tokenizer does not.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
 _CACHED_WORDS = 600_000
@@ -162,24 +164,25 @@ def pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: i
     Only longer documents are cut; all their pieces but the last are full.
     Null and empty texts give one piece that holds ``end_id`` alone. Columns:
     doc_id, piece (from 0), start (ids of the document before the piece),
-    length, ids_crc32 of the ids as little-endian 32-bit values.
+    length, ids.
     """
     end = np.asarray([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_ids(tokenizer)
-        wide = capacity * 4
         for batch in batches:
-            rows = []
             for part in arrays.slices(batch, "t", 4 << 20):
-                found = encode([t or "" for t in part.column("t").to_pylist()])
-                for doc, ids in zip(part.column("k").to_pylist(), found):
-                    ids += end
-                    for piece, at in enumerate(range(0, len(ids), wide)):
-                        ids_here = ids[at:at + wide]
-                        rows.append((doc, piece, at // 4, len(ids_here) // 4, zlib.crc32(ids_here)))
-            yield pa.RecordBatch.from_pandas(pd.DataFrame(
-                rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"piece": "int32"}))
+                found = [ids + end for ids in encode([t or "" for t in part.column("t").to_pylist()])]
+                size = np.array([len(ids) // 4 for ids in found])
+                count = -(-size // capacity)
+                row = np.repeat(np.arange(len(found)), count)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+                length = np.minimum(size[row] - piece * capacity, capacity)
+                ids = pa.ListArray.from_arrays(
+                    pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("k").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(piece * capacity),
+                     pa.array(length), ids], ["doc_id", "piece", "start", "length", "ids"])
 
     return documents.select(F.col(key).cast("long").alias("k"), F.col(text).alias("t")).mapInArrow(cut, PIECE_SCHEMA)
 
@@ -322,18 +325,24 @@ def pack(cut: DataFrame, capacity: int = 2048, group_size: int = 4096, rounds: i
     groups of about ``group_size`` and packed group by group. Pieces from
     sequences that stay partly empty go to another round with fewer groups, so
     that what is left over in many groups meets; the last round keeps all.
-    Adds ``sequence_id`` and ``offset``, gapless from 0 in each sequence.
+    Adds ``sequence_id`` and ``offset``, gapless from 0 in each sequence: the
+    ids of its pieces, joined by offset, are the sequence.
+
+    The pieces are written once as Parquet in the shared checkpoint folder.
+    Only their lengths are packed; the ids join their places at the end.
     """
     spark = cut.sparkSession
-    checkpoint_root(spark)
-    cut = cut.checkpoint()
-    whole = cut.where(F.col("length") == capacity).select(
-        "*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    left, done = cut.where(F.col("length") < capacity), []
+    path = run_folder(spark, "pieces")
+    cut.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    whole = stored.where(F.col("length") == capacity).select(
+        *cut.columns, F.col("row").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    short = stored.where(F.col("length") < capacity)
+    left, done = short.select("row", "doc_id", "piece", "length"), []
     for turn in range(1, rounds + 1):
         groups = max(1, -(-left.count() // group_size))
         last = turn == rounds or groups == 1
-        schema = f"{PIECE_SCHEMA}, part int, sequence long, offset long, room long"
+        schema = "row long, doc_id long, piece int, length long, part int, sequence long, offset long, room long"
         packed = (
             left.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups)).cast("int"))
             .groupBy("part").applyInPandas(lambda g: _pack_group(g, capacity), schema).checkpoint()
@@ -344,11 +353,19 @@ def pack(cut: DataFrame, capacity: int = 2048, group_size: int = 4096, rounds: i
         done.append(named if last else named.where("room = 0"))
         if last:
             break
-        left = packed.where("room > 0").select(*cut.columns)
-    out = whole
-    for part in done:
-        out = out.unionByName(part.select(*out.columns))
-    return out
+        left = packed.where("room > 0").select(*left.columns)
+    places = reduce(DataFrame.unionByName, [part.select("row", "sequence_id", "offset") for part in done])
+    return whole.unionByName(short.join(places, "row").select(*whole.columns))
+
+
+def with_checksum(packed: DataFrame) -> DataFrame:
+    """Adds ids_crc32, the CRC-32 of each piece's ids as little-endian 32-bit values."""
+
+    def checksum(column: pa.Array) -> pa.Array:
+        data, at = column.flatten().to_numpy().astype("<i4", copy=False), np.append(0, np.cumsum(pc.list_value_length(column)))
+        return pa.array([zlib.crc32(data[a:b]) for a, b in zip(at, at[1:])], pa.int64())
+
+    return packed.withColumn("ids_crc32", F.arrow_udf(checksum, "long")("ids"))
 
 
 def pack_documents(documents: DataFrame, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:

@@ -25,7 +25,7 @@ def test_word_ids_equal_the_tokenizer():
 
 def test_all_ids_are_packed_once(spark):
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS * 30)], "doc_id long, text string, length string")
-    rows = packing.pack_documents(df, PATH, capacity=64).collect()
+    rows = packing.with_checksum(packing.pack_documents(df, PATH, capacity=64)).collect()
     ids = library_ids(TEXTS)
     for doc in range(len(TEXTS) * 30):
         own = sorted((r for r in rows if r["doc_id"] == doc), key=lambda r: r["piece"])
@@ -33,6 +33,7 @@ def test_all_ids_are_packed_once(spark):
         cut = [whole[a:a + 64] for a in range(0, len(whole), 64)]
         assert [(r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in own] == [
             (i, 64 * i, len(c), zlib.crc32(c.tobytes())) for i, c in enumerate(cut)]
+        assert [r["ids"] for r in own] == [c.tolist() for c in cut]
     places = {}
     for r in rows:
         places.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
