@@ -70,7 +70,6 @@ GRAMMAR = compose(compose(compose(compose(INSULT, THREAT), NEGATION), REPORT), T
 
 _CLAUSES = re.compile(r"[.,;:!?|\n]+")
 _WORDS = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
-_BLANKS = str.maketrans({c: " " for c in "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~\n\t"})
 
 
 @dataclass
@@ -90,7 +89,7 @@ class Grammar:
     def evidence(self, text: str) -> tuple[float, float]:
         """The summed weight of all matched clauses, and per hundred words."""
         low = text.lower()
-        words = low.translate(_BLANKS).split()
+        words = _WORDS.findall(low)
         if self.triggers.isdisjoint(words):
             return 0.0, 0.0
         total = 0.0

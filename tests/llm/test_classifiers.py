@@ -61,3 +61,9 @@ def test_clauses_weigh_by_what_surrounds_the_insult():
     assert total("you fool") > total("the fool") > total("not a fool") > 0
     assert total("he said fool") < total("the fool")
     assert total("we kill you") > 0 and total("we kill time") == 0
+
+
+@pytest.mark.parametrize("text", ["you “fool”", "you «fool»", "you 'fool'", "¡fool!", "you fool…", "you—fool"])
+def test_insults_are_found_next_to_any_mark(text):
+    # Insults made up for the test.
+    assert toxicity.Grammar({"fool": 1.0}).evidence(text)[0] > 0
