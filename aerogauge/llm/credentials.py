@@ -3,7 +3,7 @@
 Every text is searched for credential-like spans. What a span hides is then
 counted over the whole corpus: a value that many owners hold is an example
 copied from documentation, a value of a single owner looks live. Free-standing
-tokens are reported only when the counts say so, as their form alone proves
+tokens are reported only while they look live, as their form alone proves
 nothing.
 """
 
@@ -92,7 +92,7 @@ def scan(documents: DataFrame, key: str = "doc_id", text: str = "text", owner: s
     A value that at least ``copied_from`` distinct owners hold is a copied
     example, any other value looks live. Patterned spans (``assign``,
     ``access``, ``hex``) are always reported; a free-standing token is added
-    as ``owned`` if one owner alone holds it and no patterned span covers it.
+    as ``owned`` if it looks live and no patterned span covers it.
 
     Columns: key, ``n_assign``, ``n_access``, ``n_hex``, ``base`` and ``spans``
     (arrays of the structs of ``candidate_spans``), ``live`` (the hashed values
@@ -117,16 +117,13 @@ def scan(documents: DataFrame, key: str = "doc_id", text: str = "text", owner: s
     judged = (
         held.join(owners, held["_span.value"] == owners["_value"])
         .groupBy("_row")
-        .agg(
-            F.collect_set(F.when(F.col("_owners") < copied_from, F.col("_value"))).alias("_live"),
-            F.collect_set(F.when(F.col("_owners") == 1, F.col("_value"))).alias("_single"),
-        )
+        .agg(F.collect_set(F.when(F.col("_owners") < copied_from, F.col("_value"))).alias("_live"))
     )
     none = F.expr("cast(array() as array<string>)")
     base = F.filter("_found", lambda s: s["kind"] != "owned")
     added = F.filter(
         "_found",
-        lambda s: (s["kind"] == "owned") & F.array_contains(F.coalesce("_single", none), s["value"])
+        lambda s: (s["kind"] == "owned") & F.array_contains(F.coalesce("_live", none), s["value"])
         & ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
     )
     out = (
@@ -163,6 +160,7 @@ def mask(documents: DataFrame, scanned: DataFrame, key: str = "doc_id", text: st
 
     Values that look live and copied examples get different marks. Of spans
     that overlap, the first is replaced and the others are left out with it.
+    Rows without a key are masked too.
     """
     found = scanned.where("size(spans) > 0").select(
         F.col(key).alias("_key"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"),
@@ -184,6 +182,6 @@ def mask(documents: DataFrame, scanned: DataFrame, key: str = "doc_id", text: st
     columns = documents.columns
     return (
         documents.withColumn("_text_hash", F.xxhash64(text))
-        .join(found, (F.col(key) == F.col("_key")) & (F.col("_text_hash") == F.col("_hash")), "left")
+        .join(found, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text_hash") == F.col("_hash")), "left")
         .withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(clean)).select(*columns)
     )

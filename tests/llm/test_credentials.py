@@ -35,9 +35,18 @@ def test_patterned_spans_equal_a_plain_search(spark):
         assert spans == expected(TEXTS[r["doc_id"]])
 
 
-def test_free_tokens_count_only_with_one_owner(spark):
-    spans = {r["doc_id"]: r["spans"] for r in credentials.digest(credentials.scan(table(spark))).collect()}
-    assert spans[7] == "owned:4:43" and spans[8] == spans[9] == ""
+def test_free_tokens_count_until_they_are_copied_examples(spark):
+    tokens = ["tok Zx7" + "aB3" * 12] * 3
+    spans = {r["doc_id"]: r["spans"] for r in credentials.digest(credentials.scan(table(spark, TEXTS + tokens))).collect()}
+    assert spans[7] == spans[8] == spans[9] == "owned:4:43"
+    assert spans[10] == spans[11] == spans[12] == ""
+
+
+def test_free_tokens_of_two_owners_and_rows_without_a_key_are_masked(spark):
+    df = spark.createDataFrame([(1, TEXTS[8], "a"), (None, TEXTS[8], "b"), (None, "token=private-123", "b"), (None, "plain", "b")],
+                               "doc_id long, text string, source string")
+    texts = sorted(r["text"] for r in credentials.mask(df, credentials.scan(df)).collect())
+    assert texts == ["plain", "tok [SECRET]", "tok [SECRET]", "token=[SECRET]"]
 
 
 def test_copied_examples_are_told_from_live_values(spark):
