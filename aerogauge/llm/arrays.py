@@ -82,7 +82,7 @@ def shingles(h: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray, np.
         return h, row
     total = h * _STEP[0]
     whole = np.zeros(n, dtype=bool)
-    for k in range(1, size):
+    for k in range(1, min(size, n)):
         same = np.zeros(n, dtype=bool)
         same[: n - k] = row[k:] == row[: n - k]
         total[: n - k] += np.where(same[: n - k], h[k:] * _STEP[k], np.uint64(0))

@@ -2,6 +2,8 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
 from aerogauge.llm import ngram_join
 
 
@@ -68,3 +70,9 @@ def test_components_of_a_long_chain(spark):
 def test_prefixes_are_shortened_until_recall_is_reached():
     assert ngram_join.prefix_length(0.8, trees=20, recall=0.999, longest=10) == 5
     assert ngram_join.prefix_length(0.8, trees=20, recall=0.9, longest=10) == 9
+
+
+@pytest.mark.parametrize("text", ["one", "one two", "one two three", "one two three four"])
+def test_a_short_text_alone_has_one_shingle(spark, text):
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [tuple(r) for r in ngram_join.near_duplicates(df).collect()] == [(1, 1, 0)]
