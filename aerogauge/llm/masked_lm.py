@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerogauge.llm import arrays
-from aerogauge.session import ship_package
+from aerogauge.session import checkpoint_root, ship_package
 
 # Words are numbered in classes of equal size; the network first predicts the
-# class of a word, then the word within it.
+# class of a word, then the number within it. The most frequent words have
+# numbers of their own. All others share the last ones by hash; among the words
+# of a shared number, each is as likely as its count in the corpus says.
 CLASSES, MEMBERS = 32, 32
 WORDS = CLASSES * MEMBERS
 RARE = WORDS // 4
@@ -25,23 +27,44 @@ STEP_WORDS = 2048
 
 
 @dataclass
-class Network:
-    """Predicts a word from the three words on each side of it."""
+class Vocabulary:
+    """The number of every word and its log-share among the words of that number.
+
+    ``known`` holds the sorted hashes of the listed words. Words that are not
+    listed have the share ``seldom`` of their number.
+    """
 
     known: np.ndarray
     number: np.ndarray
+    share: np.ndarray
+    seldom: np.ndarray
+
+    def find(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and log-shares of word hashes."""
+        group = (h % np.uint64(RARE)).astype(np.int64)
+        number, share = WORDS - RARE + group, self.seldom[group]
+        if len(self.known):
+            at = np.minimum(np.searchsorted(self.known, h), len(self.known) - 1)
+            hit = self.known[at] == h
+            number[hit], share[hit] = self.number[at[hit]], self.share[at[hit]]
+        return number, share
+
+
+@dataclass
+class Network:
+    """Predicts a word from the three words on each side of it."""
+
+    words: Vocabulary
     context: np.ndarray
     classes: np.ndarray
     members: np.ndarray
 
     @staticmethod
-    def new(frequent: np.ndarray, seed: int = 11) -> Network:
-        """Untrained weights for a vocabulary, given as word hashes, most frequent first."""
+    def new(words: Vocabulary, seed: int = 11) -> Network:
+        """Untrained weights for a vocabulary."""
         rng = np.random.default_rng(seed)
-        order = np.argsort(frequent)
         return Network(
-            frequent[order], order.astype(np.int64),
-            rng.normal(0, 0.1, (2 * SIDE, WORDS + 1, HIDDEN)).astype(np.float32),
+            words, rng.normal(0, 0.1, (2 * SIDE, WORDS + 1, HIDDEN)).astype(np.float32),
             np.zeros((HIDDEN + 1, CLASSES), np.float32), np.zeros((CLASSES, HIDDEN + 1, MEMBERS), np.float32))
 
     def weights(self) -> np.ndarray:
@@ -50,17 +73,9 @@ class Network:
     def with_weights(self, flat: np.ndarray) -> Network:
         a, b = self.context.size, self.context.size + self.classes.size
         flat = flat.astype(np.float32)
-        return Network(self.known, self.number, flat[:a].reshape(self.context.shape).copy(),
-                       flat[a:b].reshape(self.classes.shape).copy(), flat[b:].reshape(self.members.shape).copy())
-
-    def numbers(self, h: np.ndarray) -> np.ndarray:
-        """Word hashes as vocabulary numbers; rare words share the last ones by hash."""
-        out = (WORDS - RARE + (h % np.uint64(RARE))).astype(np.int64)
-        if len(self.known):
-            at = np.minimum(np.searchsorted(self.known, h), len(self.known) - 1)
-            hit = self.known[at] == h
-            out[hit] = self.number[at[hit]]
-        return out
+        return replace(self, context=flat[:a].reshape(self.context.shape).copy(),
+                       classes=flat[a:b].reshape(self.classes.shape).copy(),
+                       members=flat[b:].reshape(self.members.shape).copy())
 
     def sides(self, word: np.ndarray, row: np.ndarray) -> np.ndarray:
         """The neighbours of every word; places outside its text hold a mark of their own."""
@@ -123,28 +138,48 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield part, h, row
 
 
-def vocabulary(rows: DataFrame) -> np.ndarray:
-    """The hashes of the most frequent words, counted over all texts."""
+def vocabulary(rows: DataFrame, least: int = 5) -> Vocabulary:
+    """All words that the texts hold at least ``least`` times, with their counts.
+
+    It grows with the corpus. Words below that count are equally likely among
+    those of their number, and one more such word stands for all unseen ones.
+    """
+    checkpoint_root(rows.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, h, _ in _texts(batches):
             word, n = np.unique(h, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    top = (rows.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(WORDS - RARE).collect())
-    return np.array([r["word"] for r in top], np.int64).view(np.uint64)
-
-
-def train(documents: DataFrame, rounds: int = 3, masked: float = 0.15, rate: float = 2.0, key: str = "doc_id",
+    counts = rows.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    top = counts.orderBy(F.desc("n"), "word").limit(WORDS - RARE).checkpoint()
+    rest = counts.join(top, "word", "left_anti")
+    few = F.col("n") < least
+    total, mass, kinds = np.zeros(RARE), np.zeros(RARE), np.zeros(RARE)
+    for r in rest.groupBy(F.col("word").bitwiseAND(F.lit(RARE - 1)).alias("group")).agg(
+            F.sum("n").alias("total"), F.sum(F.when(few, F.col("n")).otherwise(0)).alias("mass"),
+            F.count(F.when(few, 1)).alias("kinds")).collect():
+        total[r["group"]], mass[r["group"]], kinds[r["group"]] = r["total"], r["mass"], r["kinds"]
+    listed = rest.where(~few).toArrow()
+    own = np.array([r["word"] for r in top.orderBy(F.desc("n"), "word").collect()], np.int64).view(np.uint64)
+    other = listed.column("word").to_numpy().view(np.uint64)
+    group = (other % np.uint64(RARE)).astype(np.int64)
+    known = np.concatenate([own, other])
+    order = np.argsort(known)
+    number = np.concatenate([np.arange(len(own)), WORDS - RARE + group])
+    share = np.concatenate([np.zeros(len(own)), np.log(listed.column("n").to_numpy() / (total[group] + 1))])
+    return Vocabulary(known[order], number[order], share[order], np.log((mass + 1) / (total + 1) / (kinds + 1)))
+
+
+def train(documents: DataFrame, rounds: int = 3, masked: float = 1.0, rate: float = 2.0, key: str = "doc_id",
           text: str = "text") -> Network:
     """Trains the network on all documents.
 
     The documents are split over ``rounds`` rounds by hash. In a round every
     task starts from the same weights and learns to predict a share ``masked``
-    of the words of its texts; the weights of all tasks are then averaged in
-    proportion to their words. Only the averages reach the driver, whose size
-    does not depend on the corpus.
+    of the words of its texts, by default every word; the weights of all tasks
+    are then averaged in proportion to their words. Only the averages and the
+    vocabulary reach the driver.
     """
     ship_package(documents.sparkSession)
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).where("length(text) > 0")
@@ -155,7 +190,7 @@ def train(documents: DataFrame, rounds: int = 3, masked: float = 0.15, rate: flo
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, total = held.value.with_weights(held.value.weights()), 0
             for _, h, row in _texts(batches):
-                word = own.numbers(h)
+                word, _ = own.words.find(h)
                 sides = own.sides(word, row)
                 # The choice follows the words, so that a task run again learns the same.
                 chosen = np.flatnonzero(np.random.default_rng(len(h)).random(len(h)) < masked)
@@ -190,10 +225,10 @@ def score(documents: DataFrame, network: Network, key: str = "doc_id", text: str
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, h, row in _texts(batches):
-            word = held.value.numbers(h)
+            word, share = held.value.words.find(h)
             sides = held.value.sides(word, row)
             chance = [held.value.log_chance(word[a:a + 65536], sides[:, a:a + 65536]) for a in range(0, len(h), 65536)]
-            total = np.bincount(row, np.concatenate(chance) if chance else None, part.num_rows)
+            total = np.bincount(row, np.concatenate(chance) + share if chance else None, part.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [part.column("key"), pa.array(np.bincount(row, minlength=part.num_rows)), pa.array(total.astype(float))],
                 ["key", "words", "log_likelihood"])

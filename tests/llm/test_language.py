@@ -3,7 +3,7 @@ import random
 
 import numpy as np
 
-from aerogauge.llm import masked_lm, piece_codec
+from aerogauge.llm import arrays, masked_lm, piece_codec
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 TEXTS = ["", None, " ", "a  b é\n€𝄞 <s> ab", "def f(x):\n        return    x+1\n", "=====-----......", "日本語のテキスト hello",
@@ -48,3 +48,22 @@ def test_network_learns_what_surrounds_a_word(spark):
 def test_training_on_nothing(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert masked_lm.score(df, masked_lm.train(df)).count() == 0
+
+
+def test_a_rare_word_is_likelier_than_gibberish(spark):
+    # Words made up for the test: 1,000 frequent ones, a rare one and one that no text holds.
+    def group(word):
+        h, *_ = arrays.words(np.frombuffer(word.encode(), np.uint8), np.array([0, len(word)]))
+        return int(h[0]) % masked_lm.RARE
+
+    gibberish = next(w for i in range(100_000) if group(w := f"xq{i}zz") == group("seldom"))
+    common = " ".join(f"w{i}" for i in range(1000))
+    df = spark.createDataFrame([(i, common + (" seldom" if i < 6 else "")) for i in range(20)], "doc_id long, text string")
+    network = masked_lm.train(df)
+    odd = spark.createDataFrame([(0, "w1 w2 seldom w3"), (1, f"w1 w2 {gibberish} w3")], "doc_id long, text string")
+    score = {r["doc_id"]: r["log_likelihood"] for r in masked_lm.score(odd, network).collect()}
+    assert score[0] > score[1] + 1
+    shares = np.bincount(network.words.number, np.exp(network.words.share), masked_lm.WORDS)
+    assert shares.max() <= 1 + 1e-9
+    every = masked_lm.train(df, masked=1.0)
+    assert np.allclose(network.weights(), every.weights(), atol=1e-4)
