@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerogauge.llm import (
     credentials, labelled, masked_lm, ngram_join, packing, piece_codec, quality, sharding, toxicity, vectors,
+    word_table,
 )
 from aerogauge.sources.tables import table_path
 
@@ -91,3 +94,10 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     encoded = piece_codec.decode(piece_codec.encode(_table(spark, folder, "documents")))
     return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"),
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def word_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = word_table.encode(_table(spark, folder, "documents"), tokenizer)
+    return word_table.digest(word_table.decode(encoded, tokenizer))
