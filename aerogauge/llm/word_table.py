@@ -2,8 +2,8 @@
 
 Texts are split into words, every distinct word of the corpus is encoded once,
 and its ids are joined back to where the word stands. The most frequent words,
-a bounded number, reach all tasks by broadcast; the others are joined by a
-shuffle, which is small as each of them is rare.
+a bounded number, reach all tasks by broadcast. The others are dealt out by
+word, encoded there and joined to their documents.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from aerogauge.llm import arrays
 from aerogauge.session import run_folder, ship_package
 
-FREQUENT_WORDS = 500_000
-# Longer words are always joined by a shuffle, so that the broadcast stays small.
+FREQUENT_WORDS = 750_000
+# Longer words are never broadcast, so that its size has a bound.
 FREQUENT_LENGTH = 48
 # Characters that Python's split() takes for white space and tokenizers do not.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
@@ -50,9 +50,8 @@ def _tokenizer(path: str):
     return tokenizer
 
 
-def encode_words(documents: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
-    """Every distinct word of the corpus with its count ``n`` and its ``ids``,
-    as little-endian 32-bit values."""
+def count_words(documents: DataFrame, text: str = "text") -> DataFrame:
+    """Every distinct word of the corpus with its count ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,102 +60,96 @@ def encode_words(documents: DataFrame, tokenizer: str, text: str = "text") -> Da
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
+    words = documents.select(F.col(text).alias("t")).mapInArrow(count, "word string, n long")
+    return words.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def encode_words(words: DataFrame, tokenizer: str) -> DataFrame:
+    """Adds ``ids``, as little-endian 32-bit values, to a table with a column
+    ``word``. Words that a batch repeats are encoded once."""
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _tokenizer(tokenizer)
         for batch in batches:
-            found = model.encode_batch_fast(batch.column("word").to_pylist(), add_special_tokens=False)
-            ids = [np.asarray(e.ids, "<u4").tobytes() for e in found]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], ["word", "n", "ids"])
+            word = batch.column(batch.schema.get_field_index("word")).dictionary_encode()
+            found = model.encode_batch_fast(word.dictionary.to_pylist(), add_special_tokens=False)
+            ids = pa.array([np.asarray(e.ids, "<u4").tobytes() for e in found], pa.binary()).take(word.indices)
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "ids"])
 
-    words = documents.select(F.col(text).alias("t")).mapInArrow(count, "word string, n long")
-    return words.groupBy("word").agg(F.sum("n").alias("n")).mapInArrow(encode, "word string, n long, ids binary")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in words.schema)
+    return words.mapInArrow(encode, f"{columns}, ids binary")
 
 
-_known: dict[int, dict[str, bytes]] = {}
+_looked_up: list = [None, {}]
 
 
-def _lookup(broadcast) -> dict[str, bytes]:
-    """The broadcast words of this worker process, made into a dictionary once."""
-    if id(broadcast.value) not in _known:
-        _known.clear()
-        words, ids = broadcast.value
-        _known[id(broadcast.value)] = dict(zip(words.split(" "), ids)) if words else {}
-    return _known[id(broadcast.value)]
+def _lookup(shared) -> dict[str, bytes]:
+    """The broadcast words, made into a dictionary once in each worker process."""
+    if _looked_up[0] is not shared.value:
+        words, ids = shared.value
+        _looked_up[:] = shared.value, dict(zip(words.split(" "), ids)) if ids else {}
+    return _looked_up[1]
 
 
-def _gaps(documents: DataFrame, shared) -> DataFrame:
-    """Where words stand that were not broadcast, as (k, h, at, word)."""
+def _rare(words: list[str], known: dict[str, bytes]) -> list[str]:
+    """The distinct words without known ids, in order of their first place."""
+    return [w for w in dict.fromkeys(words) if w not in known]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _lookup(shared)
-        for batch in batches:
-            for part in arrays.slices(batch, "t", SLICE_BYTES):
-                row, at, word = [], [], []
-                for r, t in enumerate(part.column("t").to_pylist()):
-                    for i, w in enumerate(split_words(t)):
-                        if w not in known:
-                            row.append(r)
-                            at.append(i)
-                            word.append(w)
-                take = pa.array(row, pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("k").take(take), part.column("h").take(take), pa.array(at, pa.int32()),
-                     pa.array(word, pa.string())], ["k", "h", "at", "word"])
 
-    return documents.mapInArrow(run, f"{_type(documents)}, h long, at int, word string")
+def _type(documents: DataFrame) -> str:
+    return f"k {documents.schema['k'].dataType.simpleString()}"
 
 
-def _partial(documents: DataFrame, shared) -> DataFrame:
-    """The ids of the broadcast words of every text, compressed, and after how
-    many bytes of them a word is missing, as (k, h, size, packed, cuts)."""
+def _missing(documents: DataFrame, shared) -> DataFrame:
+    """The rare words of every text, numbered, as (k, h, nth, word)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _lookup(shared)
         for batch in batches:
             for part in arrays.slices(batch, "t", SLICE_BYTES):
-                size, packed, cuts = [], [], []
-                for t in part.column("t").to_pylist():
-                    ids = list(map(known.get, split_words(t)))
-                    missing = []
-                    if None in ids:
-                        end = 0
-                        for i, x in enumerate(ids):
-                            if x is None:
-                                missing.append(end)
-                                ids[i] = b""
-                            else:
-                                end += len(x)
-                    whole = b"".join(ids)
-                    size.append(len(whole))
-                    packed.append(pa.compress(whole, "zstd", asbytes=True))
-                    cuts.append(missing)
+                found = [_rare(split_words(t), known) for t in part.column("t").to_pylist()]
+                count = np.array([len(f) for f in found])
+                row = pa.array(np.repeat(np.arange(len(found)), count))
+                nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("k"), part.column("h"), pa.array(size, pa.int32()), pa.array(packed, pa.binary()),
-                     pa.array(cuts, pa.list_(pa.int32()))], ["k", "h", "size", "packed", "cuts"])
+                    [part.column("k").take(row), part.column("h").take(row), pa.array(nth, pa.int32()),
+                     pa.array(list(chain.from_iterable(found)), pa.string())], ["k", "h", "nth", "word"])
 
-    return documents.mapInArrow(run, f"{_type(documents)}, h long, size int, packed binary, cuts array<int>")
+    return documents.mapInArrow(run, f"{_type(documents)}, h long, nth int, word string")
 
 
-def _type(documents: DataFrame) -> str:
-    return f"k {documents.schema['k'].dataType.simpleString()}"
+def _packed(documents: DataFrame) -> DataFrame:
+    """Texts compressed for the way to the join, as (k, h, size, packed)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(t or "").encode() for t in batch.column("t").to_pylist()]
+            packed = [pa.compress(t, "zstd", asbytes=True) for t in texts]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("k"), batch.column("h"), pa.array([len(t) for t in texts], pa.int32()),
+                 pa.array(packed, pa.binary())], ["k", "h", "size", "packed"])
 
+    return documents.mapInArrow(run, f"{_type(documents)}, h long, size int, packed binary")
 
-def _filled(rows: DataFrame) -> DataFrame:
-    """Puts the missing words' ids, sorted by place, where they belong."""
+
+def _joined(rows: DataFrame, shared) -> DataFrame:
+    """The ids of all words of every text, in their places."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _lookup(shared)
         for batch in batches:
-            whole = []
-            for size, packed, cuts, rare in zip(*(batch.column(c).to_pylist() for c in ("size", "packed", "cuts", "rare"))):
-                ids = pa.decompress(packed, size, "zstd", asbytes=True)
-                if cuts:
-                    ends = [*cuts[1:], size]
-                    ids = ids[:cuts[0]] + b"".join([r + ids[a:b] for r, a, b in zip(rare, cuts, ends, strict=True)])
-                whole.append(ids)
-            count = np.array([len(ids) // 4 for ids in whole])
-            values = pa.array(np.frombuffer(b"".join(whole), "<i4"))
-            ends = pa.array(np.append(0, np.cumsum(count)), pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column("k"), pa.ListArray.from_arrays(ends, values)], ["k", "ids"])
+            for at in range(0, batch.num_rows, 1000):
+                part, whole = batch.slice(at, 1000), []
+                for size, packed, rare in zip(*(part.column(c).to_pylist() for c in ("size", "packed", "rare"))):
+                    words = split_words(pa.decompress(packed, size, "zstd", asbytes=True).decode())
+                    if rare:
+                        own = dict(zip(_rare(words, known), rare, strict=True))
+                        whole.append(b"".join([known.get(w) or own.get(w, b"") for w in words]))
+                    else:
+                        whole.append(b"".join([known[w] for w in words]))
+                ends = np.append(0, np.cumsum([len(ids) // 4 for ids in whole]))
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(whole), "<i4")))
+                yield pa.RecordBatch.from_arrays([part.column("k"), ids], ["k", "ids"])
 
     return rows.mapInArrow(run, f"{_type(rows)}, ids array<int>")
 
@@ -172,18 +165,19 @@ def encode(documents: DataFrame, tokenizer: str, frequent: int = FREQUENT_WORDS,
     """
     spark = documents.sparkSession
     ship_package(spark)
-    path = os.path.join(run_folder(spark, "words"), "table")
-    encode_words(documents, tokenizer, text).write.parquet(path)
-    table = spark.read.parquet(path)
-    top = table.where(F.length("word") <= FREQUENT_LENGTH).orderBy(F.desc("n"), "word").limit(frequent).toArrow()
-    shared = spark.sparkContext.broadcast((" ".join(top.column("word").to_pylist()), top.column("ids").to_pylist()))
+    often = count_words(documents, text).where((F.length("word") <= FREQUENT_LENGTH) & (F.col("n") > 1))
+    often = often.orderBy(F.desc("n"), "word").limit(frequent).select("word").repartition("word")
+    table = encode_words(often, tokenizer).toArrow()
+    shared = spark.sparkContext.broadcast((" ".join(table.column("word").to_pylist()), table.column("ids").to_pylist()))
 
     # A key may come more than once, so rows also meet on the hash of their text.
     rows = documents.select(F.col(key).alias("k"), F.xxhash64(text).alias("h"), F.col(text).alias("t"))
-    rare = _gaps(rows, shared).join(table.select("word", "ids"), "word").groupBy(
-        F.col("k").alias("_k"), F.col("h").alias("_h")).agg(F.array_sort(F.collect_set(F.struct("at", "ids"))).alias("rare"))
-    both = _partial(rows, shared).join(rare, F.col("k").eqNullSafe(F.col("_k")) & (F.col("h") == F.col("_h")), "left")
-    return _filled(both.select("k", "size", "packed", "cuts", F.col("rare.ids").alias("rare"))).withColumnRenamed("k", key)
+    # Rebalancing brings equal words together and splits only a word that fills several tasks.
+    dealt = _missing(rows, shared).hint("rebalance", "word")
+    rare = encode_words(dealt.sortWithinPartitions("word"), tokenizer).groupBy(
+        F.col("k").alias("_k"), F.col("h").alias("_h")).agg(F.array_sort(F.collect_set(F.struct("nth", "ids"))).alias("rare"))
+    both = _packed(rows).join(rare, F.col("k").eqNullSafe(F.col("_k")) & (F.col("h") == F.col("_h")), "left")
+    return _joined(both.select("k", "size", "packed", F.col("rare.ids").alias("rare")), shared).withColumnRenamed("k", key)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:

@@ -29,9 +29,9 @@ def test_equals_the_tokenizer(spark, frequent):
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
 
 
-def test_every_word_is_encoded_once(spark):
+def test_words_are_counted(spark):
     df = spark.createDataFrame([("a b a",), ("b  c",), (None,)], "text string")
-    assert sorted((r["word"], r["n"]) for r in word_table.encode_words(df, PATH).collect()) == [("a", 2), ("b", 2), ("c", 1)]
+    assert sorted(map(tuple, word_table.count_words(df).collect())) == [("a", 2), ("b", 2), ("c", 1)]
 
 
 def test_no_documents(spark):
