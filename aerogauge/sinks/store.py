@@ -9,7 +9,9 @@ batch finds its rows already stored and appends nothing.
 write lands in its own ``writer=W/batch_id=N`` folder. A writer that replays
 a batch replaces that folder only, so streams, backfills and restarted jobs
 never overwrite each other. A read keeps the row last written per key.
-``compact`` folds all batches so far into one that takes their place.
+Only finished batches count: those in whose folder Spark has left its
+``_SUCCESS`` file after all others. ``compact`` folds all finished batches into
+one that takes their place.
 """
 
 from __future__ import annotations
@@ -34,9 +36,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def batch_folder(file: str) -> str:
-    """The ``writer=W/batch_id=N`` part of a stored file's path."""
-    return "/".join(file.split("/")[-3:-1])
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that fit a pattern, in any storage that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [f.getPath().toString() for f in found or []]
 
 
 def read_marks(spark: SparkSession, path: str) -> set[str]:
@@ -104,19 +108,26 @@ class UpsertTable:
         self.key = list(key)
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.path)
-
-    def batches(self, without: Collection[str] = ()) -> DataFrame:
-        """All stored rows, but for batches that a compaction has folded and
-        those whose folders are named in ``without``."""
-        table = self.spark.read.parquet(self.path)
-        unread = set(without) | read_marks(self.spark, self._folded)
-        if not unread:
-            return table
-        files = [f for f in table.inputFiles() if batch_folder(f) not in unread]
-        if not files:
-            return self.spark.createDataFrame([], table.schema)
-        return self.spark.read.option("basePath", self.path).parquet(*files)
+        return bool(self.folders())
+
+    def folders(self, without: Collection[str] = ()) -> list[str]:
+        """The ``writer=W/batch_id=N`` folders of all finished batches, but for
+        those that a compaction has folded and those named in ``without``.
+
+        Many batches written at once share the ``_SUCCESS`` file of their writer."""
+        root = os.path.join(self.path, "writer=*")
+        done = {os.path.dirname(f) for f in _matching(self.spark, os.path.join(root, "batch_id=*", "_SUCCESS"))}
+        for writer in _matching(self.spark, os.path.join(root, "_SUCCESS")):
+            done |= set(_matching(self.spark, os.path.join(os.path.dirname(writer), "batch_id=*")))
+        names = {"/".join(d.split("/")[-2:]) for d in done}
+        return sorted(names - set(without) - read_marks(self.spark, self._folded))
+
+    def batches(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """All stored rows of some batches, by default of all in ``folders()``."""
+        folders = self.folders() if folders is None else folders
+        if not folders:
+            return self.spark.createDataFrame([], self.spark.read.parquet(self.path).schema)
+        return self.spark.read.option("basePath", self.path).parquet(*[os.path.join(self.path, f) for f in folders])
 
     @property
     def _folded(self) -> str:
@@ -128,15 +139,25 @@ class UpsertTable:
         return batches.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "writer")
 
     def read(self, keep_batch_id: bool = False) -> DataFrame:
-        """The row last written per key, across all writers and batches."""
-        newest = self.newest(self.batches())
+        """The row last written per key, across all writers and batches. One
+        batch, such as a compacted table, holds each key once and is read as it is."""
+        folders = self.folders()
+        rows = self.batches(folders)
+        newest = self.newest(rows) if len(folders) > 1 else rows.drop("writer")
         return newest if keep_batch_id else newest.drop("batch_id")
 
+    def changed(self, since: dt.datetime) -> DataFrame:
+        """The current rows written strictly after ``since``. A key's newest row
+        is also the newest of its rows since then, so older files are skipped."""
+        recent = self.batches().where(F.col("updated_at") > F.lit(since).cast("timestamp"))
+        return self.newest(recent).drop("batch_id")
+
     def upsert(
         self, delta: DataFrame, batch_id: int | None = None, updated_at: Column | None = None, count: bool = True,
         writer: str = "direct",
     ) -> int | None:
-        """Writes a delta, stamping updated_at on every row, changed or not.
+        """Writes a delta, which holds each key once, stamping updated_at on
+        every row, changed or not.
 
         A writer that may replay its batches, such as a stream, names itself
         and the batch; a write without ``batch_id`` stands for itself. Returns
@@ -160,11 +181,10 @@ class UpsertTable:
         in place: a reader may still hold them, and old files are for the
         storage's own clean-up rules. Run one compaction of a table at a time.
         """
-        batches = self.batches()
-        folders = sorted({batch_folder(f) for f in batches.inputFiles()})
+        folders = self.folders()
         if len(folders) < 2:
             return
-        rows = self.newest(batches).drop("batch_id")
+        rows = self.newest(self.batches(folders)).drop("batch_id")
         order = list(reversed(self.key))
         target = os.path.join(self.path, f"writer=w-{uuid.uuid4().hex}", "batch_id=0")
         rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(target)

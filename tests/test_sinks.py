@@ -135,3 +135,36 @@ def test_slow_writes_still_reach_the_replica(spark, tmp_path):
     assert drift("t", replica.read(), source.read(), ("station", "hour_ts")).count() == 0
     source.compact()
     assert (synced(), synced()) == (3, 0)
+
+
+def test_half_written_batches_wait_for_their_end(spark, tmp_path):
+    from aerogauge.sinks.replica import sync_batches
+
+    table = UpsertTable(spark, str(tmp_path / "t"), ["station", "hour_ts"])
+    rows = lambda *r: spark.createDataFrame(list(r), "station string, hour_ts int, v string")
+    held = lambda t: {r["station"]: r["v"] for r in t.read().collect()}
+    table.upsert(rows(("a", 1, "x")))
+    table.upsert(rows(("b", 1, "x")))
+    table.upsert(rows(("a", 1, "new"), ("c", 1, "new")), batch_id=0, writer="slow")
+    # As if the writer had not come to the end yet.
+    end = tmp_path / "t" / "writer=w-slow" / "batch_id=0" / "_SUCCESS"
+    end.unlink()
+    assert held(table) == {"a": "x", "b": "x"}
+    table.compact()
+    sync_batches(spark, {"t": table}, str(tmp_path / "replica"))
+    end.touch()
+    assert held(table) == {"a": "new", "b": "x", "c": "new"}
+    sync_batches(spark, {"t": table}, str(tmp_path / "replica"))
+    assert held(UpsertTable(spark, str(tmp_path / "replica" / "t"), table.key)) == held(table)
+
+
+def test_changed_rows_are_filtered_at_the_scan(spark, tmp_path):
+    import datetime as dt
+
+    table = UpsertTable(spark, str(tmp_path / "t"), ["k"])
+    for day, values in ((1, [(1, "a"), (2, "b")]), (2, [(1, "c"), (3, "d")]), (3, [(3, "e")])):
+        at = F.lit(dt.datetime(2026, 5, day)).cast("timestamp")
+        table.upsert(spark.createDataFrame(values, "k int, v string"), updated_at=at)
+    got = table.changed(dt.datetime(2026, 5, 1))
+    assert sorted((r.k, r.v) for r in got.collect()) == [(1, "c"), (3, "e")]
+    assert "GreaterThan(updated_at" in got._jdf.queryExecution().executedPlan().toString()
