@@ -32,27 +32,25 @@ def window_ends(ts_col: str, window_hours: int) -> F.Column:
     )
 
 
-def completeness_24h(clean: DataFrame, thresholds: rules.Thresholds = rules.DEFAULTS) -> DataFrame:
-    """One row per (station, window_end) of a closed window holding a valid reading.
+def window_counts(readings: DataFrame, thresholds: rules.Thresholds = rules.DEFAULTS) -> DataFrame:
+    """Distinct reading times per (station, window_end), for windows open or closed.
 
     Readings first shrink to distinct (station, ts) with a map-side combine;
     only those few rows fan out into their windows, so the second
     aggregation sees at most window_hours rows per station-hour.
     """
-    hours = (
-        valid_readings(clean)
-        .select("station", "ts")
-        .distinct()
-        .select("station", F.explode(window_ends("ts", thresholds.window_hours)).alias("window_end"))
-    )
-    counted = hours.groupBy("station", "window_end").agg(F.count(F.lit(1)).cast("int").alias("hours_reported"))
+    hours = readings.select("station", "ts").distinct()
+    ends = hours.select("station", F.explode(window_ends("ts", thresholds.window_hours)).alias("window_end"))
+    return ends.groupBy("station", "window_end").agg(F.count(F.lit(1)).cast("int").alias("hours_reported"))
+
+
+def completeness_rows(counts: DataFrame, close_by: F.Column, thresholds: rules.Thresholds = rules.DEFAULTS) -> DataFrame:
+    """Closed windows with the verdict of the 16-hour rule."""
+    return counts.where(F.col("window_end") <= close_by).select(
+        "station", "window_end", "hours_reported", (F.col("hours_reported") >= thresholds.hours_rule).alias("meets_16h_rule"))
+
+
+def completeness_24h(clean: DataFrame, thresholds: rules.Thresholds = rules.DEFAULTS) -> DataFrame:
+    """One row per (station, window_end) of a closed window holding a valid reading."""
     close_by = feed_clock(clean, "ts") - F.make_dt_interval(mins=F.lit(thresholds.window_close_minutes))
-    return (
-        counted.where(F.col("window_end") <= close_by)
-        .select(
-            "station",
-            "window_end",
-            "hours_reported",
-            (F.col("hours_reported") >= thresholds.hours_rule).alias("meets_16h_rule"),
-        )
-    )
+    return completeness_rows(window_counts(valid_readings(clean), thresholds), close_by, thresholds)
