@@ -34,3 +34,30 @@ def test_publish_once_per_fingerprint_and_validate(spark):
     readings = validate_readings(rawlog.read_log(spark, log)).collect()
     assert len(readings) == 3 and all(r.quality_flags == [] for r in readings)
     assert len({r.log_offset for r in readings}) == 3
+
+
+def test_a_poll_split_over_two_batches_keeps_its_start(spark, tmp_path):
+    log, counts = str(tmp_path / "log"), str(tmp_path / "counts")
+    t1 = dt.datetime(2026, 3, 7, 22, 30)
+    row = lambda station, day: raw(station=station, last_update=f"{day:02}-03-2026 03:00:00")
+    rawlog.publish(spark, _page(spark, 1, t1, [row("B", 8), row("A", 8), row("A", 7)]), log, counts, 0)
+    later = spark.createDataFrame(
+        [(1, 500, t1 + dt.timedelta(minutes=2), 5, [row("C", 8), row("B", 8), raw(station="D", last_update="junk")])], schemas.FEED_PAGE)
+    for _ in range(2):
+        rawlog.publish(spark, later, log, counts, 1)
+    rows = rawlog.published_rows(spark, log).collect()
+    assert sorted(r.station for r in rows) == ["A", "A", "B", "C", "D"] and {r.ingested_at for r in rows} == {t1}
+    # Offsets follow the order of the page.
+    order = rawlog.read_log(spark, log).orderBy("log_offset").collect()
+    assert [r.raw.station for r in order] == ["B", "A", "A", "C", "D"]
+
+
+def test_a_poll_reads_only_the_dates_it_lists(spark, tmp_path):
+    log = str(tmp_path / "log")
+    t1 = dt.datetime(2026, 3, 7, 22, 30)
+    page = _page(spark, 1, t1, [raw(last_update=f"{d:02}-03-2026 03:00:00") for d in (5, 6, 7)])
+    rawlog.publish(spark, page, log, str(tmp_path / "counts"), 0)
+    new = rawlog.new_fingerprints(spark, _page(spark, 2, t1, [raw(last_update="06-03-2026 03:00:00")]), log)
+    assert new.count() == 0
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [event_date" in plan or "PartitionFilters: [isnotnull(event_date" in plan
