@@ -47,10 +47,16 @@ def nearest_stations(points: DataFrame, live: DataFrame, thresholds: rules.Thres
 
 
 def nearest_city_stations(nearest: DataFrame, latest: DataFrame) -> DataFrame:
-    """For each point, every station of the city of its nearest live station."""
+    """For each point, every station of the city of its nearest live station.
+
+    Cities are joined once for every station that is nearest to some point, and
+    points then meet these lists by station, so that a hot city's points are
+    spread over as many keys as it has stations."""
     first = nearest.where(F.col("rank") == 1).where(F.col("city").isNotNull())
     firsts = first.select("point_id", F.col("station").alias("nearest_station"), "city")
-    return firsts.join(latest.select("station", "city", "aqi", "category", "hour_ts"), "city").select(
+    pairs = firsts.select("nearest_station", "city").distinct()
+    lists = pairs.join(latest.select("station", "city", "aqi", "category", "hour_ts"), "city")
+    return firsts.select("point_id", "nearest_station").join(lists, "nearest_station").select(
         "point_id", "nearest_station", "station", "city", "aqi", "category", "hour_ts"
     )
 

@@ -1,7 +1,8 @@
 """Reports over the four result tables.
 
-Each report is a lazy plan over the result tables; nothing is collected in
-between. Two clocks exist: ``as_of`` is the wall clock, passed in as a
+Each report is a plan over the result tables. Only reports that return a rank
+sort their rows as soon as they are built; counts and other reports take the
+unranked rows. Two clocks exist: ``as_of`` is the wall clock, passed in as a
 parameter, and the feed clock is the newest hour in the hourly table,
 evaluated once as a scalar subquery.
 """
@@ -59,7 +60,7 @@ def flagged_pollutants(jumps: DataFrame, since: Column) -> DataFrame:
     )
 
 
-def stations_latest(
+def current_stations(
     hourly: DataFrame,
     completeness: DataFrame,
     jumps: DataFrame,
@@ -68,7 +69,7 @@ def stations_latest(
     thresholds: rules.Thresholds = rules.DEFAULTS,
 ) -> DataFrame:
     """Every station's newest hourly row, with its newest completeness verdict
-    and recently jumping pollutants, ranked worst first. Dark stations stay.
+    and recently jumping pollutants. Dark stations stay.
     A city pattern (``%`` any run, ``_`` one character, case ignored) is
     applied after each station's newest row is chosen."""
     latest = latest_per(hourly, ["station"], "hour_ts")
@@ -94,12 +95,24 @@ def stations_latest(
         "meets_16h_rule",
         "flagged_pollutants",
     ]
-    return ranked(rows.select(*cols), station_order())
+    return rows.select(*cols)
+
+
+def stations_latest(
+    hourly: DataFrame,
+    completeness: DataFrame,
+    jumps: DataFrame,
+    as_of: dt.datetime | str,
+    city: str | None = None,
+    thresholds: rules.Thresholds = rules.DEFAULTS,
+) -> DataFrame:
+    """The current stations, ranked worst first."""
+    return ranked(current_stations(hourly, completeness, jumps, as_of, city, thresholds), station_order())
 
 
 def worst_stations(latest: DataFrame, k: int = 100) -> DataFrame:
-    """The k stations with the worst current index."""
-    return top_ranked(latest.drop("rank"), station_order(), k).select(
+    """The k current stations with the worst index."""
+    return top_ranked(latest, station_order(), k).select(
         "rank", "station", "city", "hour_ts", "aqi", "category"
     )
 
@@ -166,11 +179,11 @@ def feed_health(hourly: DataFrame, as_of: dt.datetime | str, thresholds: rules.T
     )
 
 
-def dark_stations(hourly: DataFrame, thresholds: rules.Thresholds = rules.DEFAULTS) -> DataFrame:
+def silent_stations(hourly: DataFrame, thresholds: rules.Thresholds = rules.DEFAULTS) -> DataFrame:
     """(station, city, state) groups silent for six hours or more on the feed clock."""
     feed_now = feed_clock(hourly, "hour_ts")
     groups = hourly.groupBy("station", "city", "state").agg(F.max("hour_ts").alias("last_seen"))
-    dark = groups.where(F.col("last_seen") <= hours_before(feed_now, thresholds.dark_hours)).select(
+    return groups.where(F.col("last_seen") <= hours_before(feed_now, thresholds.dark_hours)).select(
         "station",
         "city",
         "state",
@@ -179,13 +192,17 @@ def dark_stations(hourly: DataFrame, thresholds: rules.Thresholds = rules.DEFAUL
         .cast("bigint")
         .alias("hours_dark"),
     )
+
+
+def dark_stations(hourly: DataFrame, thresholds: rules.Thresholds = rules.DEFAULTS) -> DataFrame:
+    """The silent stations, longest dark first."""
     order = [
         F.col("hours_dark").desc(),
         F.col("station").asc_nulls_last(),
         F.col("city").asc_nulls_last(),
         F.col("state").asc_nulls_last(),
     ]
-    return ranked(dark, order)
+    return ranked(silent_stations(hourly, thresholds), order)
 
 
 def latest_stuck(stuck: DataFrame) -> DataFrame:
@@ -193,23 +210,31 @@ def latest_stuck(stuck: DataFrame) -> DataFrame:
     return latest_per(stuck, ["station", "pollutant"], "hour_ts")
 
 
+def frozen_sensors(hourly: DataFrame, stuck: DataFrame, thresholds: rules.Thresholds = rules.DEFAULTS) -> DataFrame:
+    """Sensors whose newest reading is frozen and recent."""
+    since = hours_before(feed_clock(hourly, "hour_ts"), thresholds.stuck_recent_hours)
+    return latest_stuck(stuck).where(F.col("stuck") & (F.col("hour_ts") > since)).select(
+        "station", "pollutant", "idx", "readings_6h", "hour_ts")
+
+
 def current_stuck_sensors(hourly: DataFrame, stuck: DataFrame, thresholds: rules.Thresholds = rules.DEFAULTS) -> DataFrame:
-    """Sensors whose newest reading is frozen and recent, worst value first."""
-    feed_now = feed_clock(hourly, "hour_ts")
-    rows = latest_stuck(stuck).where(
-        F.col("stuck") & (F.col("hour_ts") > hours_before(feed_now, thresholds.stuck_recent_hours))
-    )
+    """The frozen sensors, worst value first."""
     order = [F.col("idx").desc(), F.col("station").asc(), F.col("pollutant").asc()]
-    return ranked(rows.select("station", "pollutant", "idx", "readings_6h", "hour_ts"), order)
+    return ranked(frozen_sensors(hourly, stuck, thresholds), order)
 
 
-def recent_implausible_jumps(hourly: DataFrame, jumps: DataFrame, hours: int = 24) -> DataFrame:
-    """Implausible jumps within the last hours of the feed clock, largest swing first."""
+def implausible_jumps(hourly: DataFrame, jumps: DataFrame, hours: int = 24) -> DataFrame:
+    """Implausible jumps within the last hours of the feed clock."""
     check_range("hours", hours, 1, 168)
-    feed_now = feed_clock(hourly, "hour_ts")
-    rows = jumps.where(F.col("implausible") & (F.col("hour_ts") > hours_before(feed_now, hours)))
+    since = hours_before(feed_clock(hourly, "hour_ts"), hours)
+    return jumps.where(F.col("implausible") & (F.col("hour_ts") > since)).select(
+        "station", "pollutant", "hour_ts", "prev_idx", "idx", "jump")
+
+
+def recent_implausible_jumps(hourly: DataFrame, jumps: DataFrame, hours: int = 24) -> DataFrame:
+    """The recent implausible jumps, largest swing first."""
     order = [F.abs("jump").desc(), F.col("station").asc(), F.col("pollutant").asc(), F.col("hour_ts").asc()]
-    return ranked(rows.select("station", "pollutant", "hour_ts", "prev_idx", "idx", "jump"), order)
+    return ranked(implausible_jumps(hourly, jumps, hours), order)
 
 
 def stuck_pollutants(stuck: DataFrame) -> DataFrame:
@@ -232,9 +257,9 @@ def quality_summary(
     """The one-row data-health headline with a severity."""
     check_range("window_hours", window_hours, 1, 168)
     feed_now = feed_clock(hourly, "hour_ts")
-    n_dark = dark_stations(hourly, thresholds).agg(F.count(F.lit(1))).scalar()
-    n_stuck = current_stuck_sensors(hourly, stuck, thresholds).agg(F.count(F.lit(1))).scalar()
-    n_jumps = recent_implausible_jumps(hourly, jumps, window_hours).agg(F.count(F.lit(1))).scalar()
+    n_dark = silent_stations(hourly, thresholds).agg(F.count(F.lit(1))).scalar()
+    n_stuck = frozen_sensors(hourly, stuck, thresholds).agg(F.count(F.lit(1))).scalar()
+    n_jumps = implausible_jumps(hourly, jumps, window_hours).agg(F.count(F.lit(1))).scalar()
     at_latest = F.col("hour_ts") == feed_now
     head = hourly.agg(
         F.count_distinct("station").alias("stations_known"),
@@ -312,7 +337,7 @@ def city_headline(latest: DataFrame) -> DataFrame:
         latest.where(F.col("city").isNotNull() & (F.col("city") != ""))
         .groupBy("city")
         .agg(
-            F.min_by(station, F.struct(F.col("aqi").isNull(), "rank")).alias("pick"),
+            F.min_by(station, F.struct(F.col("aqi").isNull(), -F.col("aqi"), "station")).alias("pick"),
             F.count(F.lit(1)).alias("stations"),
         )
         .select("city", "pick.station", "pick.aqi", "pick.category", "stations")

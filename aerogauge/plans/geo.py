@@ -18,11 +18,6 @@ def _points(spark: SparkSession, folder: str) -> DataFrame:
     return read_query_points(use_utc(spark), folder)
 
 
-def _latest(spark: SparkSession, folder: str, as_of):
-    g = load_gold(spark, folder)
-    return g, r.stations_latest(g.hourly, g.completeness, g.jumps, as_of)
-
-
 def validate_points(spark: SparkSession, folder: str) -> DataFrame:
     """Accept or refuse each request."""
     return geo.validate_points(_points(spark, folder))
@@ -39,33 +34,33 @@ def live_stations(spark: SparkSession, folder: str, as_of=SAMPLE_AS_OF) -> DataF
     return _live(load_gold(spark, folder), as_of)
 
 
-def _nearest(spark: SparkSession, folder: str, as_of):
+def _first(spark: SparkSession, folder: str, live: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted points and each one's nearest live station. Only one is
+    searched, however many the point asked for."""
     checkpoint_root(spark)
-    g, latest = _latest(spark, folder, as_of)
-    near = geo.nearest_stations(_points(spark, folder), _live(g, as_of))
-    return g, latest, near
+    points = geo.accepted_points(_points(spark, folder)).withColumn("max_results", F.lit(1))
+    return points, geo.nearest_stations(points, live)
 
 
 def nearest_stations(spark: SparkSession, folder: str, as_of=SAMPLE_AS_OF) -> DataFrame:
     """Each accepted point's nearest live stations."""
-    return _nearest(spark, folder, as_of)[2]
+    checkpoint_root(spark)
+    return geo.nearest_stations(_points(spark, folder), live_stations(spark, folder, as_of))
 
 
 def nearest_city_stations(spark: SparkSession, folder: str, as_of=SAMPLE_AS_OF) -> DataFrame:
     """All stations of the city of each point's nearest live station."""
-    _, latest, near = _nearest(spark, folder, as_of)
-    return geo.nearest_city_stations(near, latest)
+    g = load_gold(spark, folder)
+    return geo.nearest_city_stations(_first(spark, folder, _live(g, as_of))[1], latest_per(g.hourly, ["station"], "hour_ts"))
 
 
 def point_air_report(spark: SparkSession, folder: str, as_of=SAMPLE_AS_OF) -> DataFrame:
     """'Air near me' for every accepted point."""
-    g, latest, near = _nearest(spark, folder, as_of)
-    return geo.point_air_report(near, latest, r.completeness_label(g.hourly, g.completeness))
+    g = load_gold(spark, folder)
+    latest = r.current_stations(g.hourly, g.completeness, g.jumps, as_of)
+    return geo.point_air_report(_first(spark, folder, _live(g, as_of))[1], latest, r.completeness_label(g.hourly, g.completeness))
 
 
 def coverage_map(spark: SparkSession, folder: str, as_of=SAMPLE_AS_OF) -> DataFrame:
-    """Where people ask for air quality, and how well live monitors cover them.
-    Only each point's nearest station is searched, however many it asked for."""
-    checkpoint_root(spark)
-    points = geo.accepted_points(_points(spark, folder)).withColumn("max_results", F.lit(1))
-    return geo.coverage_map(points, geo.nearest_stations(points, _live(load_gold(spark, folder), as_of)))
+    """Where people ask for air quality, and how well live monitors cover them."""
+    return geo.coverage_map(*_first(spark, folder, live_stations(spark, folder, as_of)))

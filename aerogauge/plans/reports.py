@@ -26,9 +26,14 @@ def stations_latest(spark: SparkSession, folder: str, as_of=SAMPLE_AS_OF, city:
     return r.stations_latest(g.hourly, g.completeness, g.jumps, as_of, city)
 
 
+def _current(spark: SparkSession, folder: str, as_of) -> DataFrame:
+    g = load_gold(spark, folder)
+    return r.current_stations(g.hourly, g.completeness, g.jumps, as_of)
+
+
 def worst_stations(spark: SparkSession, folder: str, as_of=SAMPLE_AS_OF) -> DataFrame:
     """The hundred stations with the worst current index."""
-    return r.worst_stations(stations_latest(spark, folder, as_of))
+    return r.worst_stations(_current(spark, folder, as_of))
 
 
 def station_history(
@@ -96,12 +101,12 @@ def station_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_directory(spark: SparkSession, folder: str, as_of=SAMPLE_AS_OF) -> DataFrame:
     """Cities of the current stations with counts and bounding boxes."""
-    return r.city_directory(stations_latest(spark, folder, as_of))
+    return r.city_directory(_current(spark, folder, as_of))
 
 
 def city_headline(spark: SparkSession, folder: str, as_of=SAMPLE_AS_OF) -> DataFrame:
     """Per city, the station the dashboard headlines."""
-    return r.city_headline(stations_latest(spark, folder, as_of))
+    return r.city_headline(_current(spark, folder, as_of))
 
 
 def insufficiency_breakdown(spark: SparkSession, folder: str) -> DataFrame:

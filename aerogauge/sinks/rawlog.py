@@ -144,3 +144,16 @@ def published_rows(spark: SparkSession, log_dir: str) -> DataFrame:
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """The raw log as envelopes."""
     return spark.read.parquet(log_dir).select(*[f.name for f in schemas.ENVELOPE.fields])
+
+
+def adopt(envelopes: DataFrame, log_dir: str) -> None:
+    """Starts a published log with envelopes that were logged elsewhere."""
+    date = F.to_date(feed_time(F.col("raw")["last_update"]))
+    envelopes.withColumns({"poll_id": F.lit(None).cast("bigint"), "event_date": date}).repartition("event_date").write.partitionBy(
+        "event_date").parquet(_folder(log_dir, "adopted", 0))
+
+
+def segment(spark: SparkSession, log_dir: str, writer: str, number: int) -> DataFrame:
+    """The envelopes of one published segment."""
+    rows = spark.read.parquet(log_dir).where((F.col("writer") == f"w-{writer}") & (F.col("segment") == number))
+    return rows.select(*[f.name for f in schemas.ENVELOPE.fields])
