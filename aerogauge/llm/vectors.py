@@ -1,7 +1,7 @@
 """Exact and approximate inner-product search over tables of vectors.
 
 Both searches lay a stated set of queries against all vectors in blocks.
-Vectors are dealt to shards of bounded size and every shard is indexed once.
+Vectors are dealt to shards of bounded size, indexed for each block of queries.
 Each cell of the work grid takes one block of queries through a share of the
 shards, one after another, and carries the best scores found so far from
 shard to shard, so that later shards are pruned harder.
@@ -135,7 +135,7 @@ def _descend(node: tuple, ids: np.ndarray, asked: np.ndarray, norms: np.ndarray,
     above the largest inner product that the ball can hold."""
     centre, radius, rows, children = node
     bound = asked[active] @ centre + norms[active] * radius
-    active = active[bound * (1 + 1e-9) + 1e-6 >= scores[active, -1]]
+    active = active[bound + 1e-9 * np.abs(bound) + 1e-6 >= scores[active, -1]]
     if not len(active):
         return
     if children:

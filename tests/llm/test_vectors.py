@@ -32,6 +32,21 @@ def test_exact_top_k_equals_all_pairs(spark, monkeypatch):
     assert found == {q: nearest((whole @ whole[q]).tolist(), q, 5) for q in range(0, 700, 10)}
 
 
+def test_ties_of_negative_scores(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD_ROWS", 20)
+    for seed in range(3):
+        rng = np.random.default_rng(seed)
+        few = rng.uniform(0.1, 1, (4, 3)) * 40
+        data = few[rng.integers(0, 4, 80)]
+        data[::10] *= -1
+        df = spark.createDataFrame([(i, v, "") for i, v in enumerate(data.tolist())], SCHEMA)
+        whole = np.floor(256 * data.astype(np.float32).astype(float)).astype(int)
+        found = {}
+        for r in vectors.exact_top_k(df, df.where("vec_id % 10 = 0"), k=60, leaf=4).orderBy("query_id", "rank").collect():
+            found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+        assert found == {q: nearest((whole @ whole[q]).tolist(), q, 60) for q in range(0, 80, 10)}
+
+
 def test_near_neighbours_recall_and_scores(spark, monkeypatch):
     monkeypatch.setattr(vectors, "SHARD_ROWS", 200)
     df, data = table(spark, 2)
