@@ -166,8 +166,10 @@ def mask(documents: DataFrame, scanned: DataFrame, key: str = "doc_id", text: st
         F.col(key).alias("_key"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"),
         F.col("live").alias("_live")).dropDuplicates(["_key", "_hash"])
 
+    whole = F.col("_doc")[text]
+
     def part(start: Column, end: Column) -> Column:
-        return F.substring(F.col(text), (start + 1).cast("int"), (end - start).cast("int"))
+        return F.substring(whole, (start + 1).cast("int"), (end - start).cast("int"))
 
     def step(acc: Column, span: Column) -> Column:
         word = F.when(F.array_contains("_live", span["value"]), live).otherwise(copied)
@@ -177,11 +179,10 @@ def mask(documents: DataFrame, scanned: DataFrame, key: str = "doc_id", text: st
                         F.when(ahead, replaced).otherwise(acc["out"]).alias("out"))
 
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    rest = F.length(F.col(text)).cast("bigint")
+    rest = F.length(whole).cast("bigint")
     clean = F.aggregate("_spans", start, step, lambda acc: F.concat(acc["out"], part(acc["at"], rest)))
-    columns = documents.columns
-    return (
-        documents.withColumn("_text_hash", F.xxhash64(text))
-        .join(found, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text_hash") == F.col("_hash")), "left")
-        .withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(clean)).select(*columns)
-    )
+    # The row travels as one column, so that none of its columns can clash.
+    rows = documents.select(F.struct("*").alias("_doc"), F.xxhash64(text).alias("_text_hash"))
+    masked = F.when(F.col("_spans").isNull(), whole).otherwise(clean)
+    return rows.join(found, F.col("_doc")[key].eqNullSafe(F.col("_key")) & (F.col("_text_hash") == F.col("_hash")), "left").select(
+        F.col("_doc").withField(text, masked).alias("_doc")).select("_doc.*")

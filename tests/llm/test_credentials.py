@@ -60,3 +60,12 @@ def test_copied_examples_are_told_from_live_values(spark):
 
 def test_no_documents(spark):
     assert credentials.scan(table(spark).limit(0)).count() == 0
+
+
+def test_masking_keeps_columns_of_any_name(spark):
+    # The credential is made up for the test.
+    rows = [(1, "password=hunter2!", "a", 5, "x"), (2, None, "b", 6, "y")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, _spans int, _key string")
+    got = credentials.mask(df, credentials.scan(df)).orderBy("doc_id")
+    assert got.columns == df.columns
+    assert [tuple(r) for r in got.collect()] == [(1, "password=[SECRET]!", "a", 5, "x"), rows[1]]
