@@ -12,16 +12,29 @@ from aerogauge.session import run_folder
 from aerogauge.sources.tables import table_path
 
 
+def _new_name(docs: DataFrame) -> str:
+    """A column name that the documents don't have."""
+    name = "_score"
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves out documents that score below 0.7 for quality."""
+    """Leaves out documents that score below 0.7 for quality. Without any label
+    for these documents nothing can be judged, and all of them stay."""
     model = jobs.quality_model(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return quality.score(docs, model, to="_score").where("_score >= 0.7").drop("_score")
+    if not len(model.labels):
+        return docs
+    name = _new_name(docs)
+    return quality.score(docs, model, to=name).where(F.col(name) >= 0.7).drop(name)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that score 0.5 or more for toxicity."""
     grammar = jobs.toxicity_grammar(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return toxicity.score(docs, grammar, to="_score").where("_score < 0.5").drop("_score")
+    name = _new_name(docs)
+    return toxicity.score(docs, grammar, to=name).where(F.col(name) < 0.5).drop(name)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,6 +46,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces credentials in the texts and counts their characters anew."""
     clean = credentials.mask(docs, credentials.scan(docs))
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
