@@ -124,10 +124,10 @@ class UpsertTable:
 
     def batches(self, folders: Sequence[str] | None = None) -> DataFrame:
         """All stored rows of some batches, by default of all in ``folders()``."""
-        folders = self.folders() if folders is None else folders
-        if not folders:
-            return self.spark.createDataFrame([], self.spark.read.parquet(self.path).schema)
-        return self.spark.read.option("basePath", self.path).parquet(*[os.path.join(self.path, f) for f in folders])
+        # A filter on the folders' columns, so Spark lists the table once and
+        # leaves out what was not finished when the folders were named.
+        folder = F.concat(F.lit("writer="), F.col("writer"), F.lit("/batch_id="), F.col("batch_id").cast("string"))
+        return self.spark.read.parquet(self.path).where(folder.isin(list(self.folders() if folders is None else folders)))
 
     @property
     def _folded(self) -> str:
