@@ -72,31 +72,32 @@ class ReadingsTable:
         return _exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("event_date")
-
-    def new_rows(self, batch: DataFrame, processed_at: Column | None = None) -> DataFrame:
-        """Rows of a batch (already one per key) whose key is not stored yet."""
-        rows = batch.withColumn("processed_at", processed_at if processed_at is not None else stamp())
-        if not self.exists():
-            return rows
-        stored = self.spark.read.parquet(self.path)
-        dates = [r[0] for r in batch.select(F.to_date("event_time").alias("d")).distinct().collect()]
-        touched = stored.where(F.col("event_date").isin(dates)).select(*self.key)
-        return rows.join(touched, self.key, "left_anti")
-
-    def insert_if_absent(self, batch: DataFrame, processed_at: Column | None = None) -> int:
-        """Appends the batch's new keys; returns how many rows were inserted.
-
-        The batch's distinct event dates (a handful per batch) prune the
-        stored table to the partitions the batch can collide with.
+        return self.spark.read.parquet(self.path).drop("event_date", "batch")
+
+    def insert_if_absent(self, rows: DataFrame, processed_at: Column | None = None, batch: str | None = None) -> int:
+        """Appends the rows (one per key) whose key is not stored yet and
+        returns how many rows of this batch are stored.
+
+        A writer that may replay its batches names them: what a broken-off
+        attempt has stored stays and counts as the batch's own, so a replay
+        reports the same number. The rows' event dates (a handful per batch)
+        prune the stored table to the partitions that they can collide with.
         """
-        new = self.new_rows(batch, processed_at).withColumn("event_date", F.to_date("event_time"))
-        new = new.persist()
-        n = new.count()
-        if n:
-            new.write.mode("append").partitionBy("event_date").parquet(self.path)
-        new.unpersist()
-        return n
+        batch = batch or uuid.uuid4().hex
+        new, own = rows, F.col("batch") == batch
+        if self.exists():
+            rows = new = rows.persist()
+            dates = [r[0] for r in rows.select(F.to_date("event_time")).distinct().collect()]
+            own &= F.col("event_date").isin(dates)
+            stored = self.spark.read.parquet(self.path).where(F.col("event_date").isin(dates)).select(*self.key)
+            new = rows.join(stored, self.key, "left_anti")
+        new.withColumns({
+            "processed_at": processed_at if processed_at is not None else stamp(),
+            "event_date": F.to_date("event_time"),
+            "batch": F.lit(batch),
+        }).write.mode("append").partitionBy("event_date").parquet(self.path)
+        rows.unpersist()
+        return self.spark.read.parquet(self.path).where(own).count() if self.exists() else 0
 
 
 class UpsertTable:
