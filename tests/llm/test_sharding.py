@@ -19,8 +19,29 @@ def test_shards_are_equal_and_groups_stay_together(spark, copies, split):
         groups.setdefault(data, set()).add(r["shard"])
     assert all(sorted(c) == list(range(len(c))) for c in counts.values())
     assert max(map(len, counts.values())) - min(map(len, counts.values())) <= 1
-    # Only a group larger than a shard, or one at the edge of it, is cut.
-    assert sum(len(g) > 1 for g in groups.values()) <= split + 2
+    # Only a group larger than a shard is cut.
+    assert sum(len(g) > 1 for g in groups.values()) == split
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_large_groups_that_fit_are_never_cut(spark, seed):
+    # Four groups of 100 in eight shards of 125.
+    texts = [f"{seed} group {i % 4}" for i in range(400)] + [f"{seed} text {i}" for i in range(600)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shards = {}
+    for r in sharding.balanced_shards(df).collect():
+        shards.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    assert all(len(s) == 1 for s in shards.values())
+
+
+def test_groups_go_to_the_shard_of_most_members_with_room(spark):
+    labels = [(1, 0, 5), (1, 1, 3), (2, 0, 4), (2, 2, 2), (3, 1, 1), (3, 0, 1), (4, 2, 30)]
+    df = spark.createDataFrame(labels, "link long, shard int, n long")
+    placed, room = sharding.propagate(df, [9, 8, 7])
+    # Group 1 takes shard 0; group 2 no longer fits there and asks for shard 2;
+    # group 3 finds no room in shard 0; group 4 fits nowhere.
+    assert {r["link"]: r["to"] for r in placed.collect()} == {1: 0, 2: 2, 3: 1, 4: None}
+    assert room == [1, 6, 1]
 
 
 def test_fewer_rows_than_shards(spark):
