@@ -1,66 +1,99 @@
 """Exact k-nearest stations for a table of points, without all pairs.
 
-Points and stations are placed on the unit sphere and bucketed into cubic
-cells of side ``s``. Every station within chord distance ``s`` of a point
-lies in the 27 cells around the point's cell, so once a point's k-th
-nearest candidate in that block is closer than the chord bound, no station
-outside the block can displace it. Points that cannot be certified move to
-cells eight times as large in the next round; at a side of 2 one block holds the
-whole sphere, so every point is settled.
-
-Each round is an equi-join on cell ids. A point meets only the stations of
-its own neighbourhood, and only points far from any station reach the
-coarse rounds. Coordinates repeated by many points are searched once.
-Rounds end as soon as no point is left; the unsettled points of a round are
-checkpointed so that lineage stays short.
+Stations are placed on the unit sphere and sorted into nested cells, each a
+quarter as wide as the one above. All points descend these cells together, one
+level a round. A cell carries the box around its own stations and their number,
+so a point knows the nearest and the farthest that they can be. The cells that
+surely hold k stations bound the distance of the k-th; cells beyond that bound
+are dropped, and the rest are opened in the next round, unless they hold only a
+few stations. Empty cells do not exist, so remote points find the nearest
+occupied ones at once, and dense cities are split until little is left of them.
+
+Every round is an equi-join on cell ids and is checkpointed, so that lineage
+stays short. Coordinates repeated by many points are searched once.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerogauge import rules
 from aerogauge.functions.geo import haversine_km, unit_vector
 
-# Side of the finest cell on the unit sphere (about 25 km of chord), and the
-# factor by which cells grow from one round to the next.
-FINEST_SIDE = 2.0**-8
-GROWTH = 8.0
-_OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
+# Cells of the last level are about six metres wide.
+LEVELS = 11
+# Cells with no more stations than this are not opened.
+FEW_STATIONS = 8
+# Distances are rounded to 0.01 km, and stations that tie after rounding are
+# ordered by name, so the bound allows for two such steps.
+_SLACK = 0.02 / rules.EARTH_RADIUS_KM
 
+_AXES = ("x", "y", "z")
+_CELL = ["level", "cell"]
 
-def _chord_km(side: float) -> float:
-    """Great-circle km of a chord of the given length on the earth."""
-    return 2 * rules.EARTH_RADIUS_KM * math.asin(min(side / 2, 1.0))
 
-
-def _cells(df: DataFrame, side: float) -> DataFrame:
-    x, y, z = unit_vector(F.col("lat"), F.col("lon"))
-    return df.withColumns(
-        {
-            "cx": F.floor(x / side),
-            "cy": F.floor(y / side),
-            "cz": F.floor(z / side),
-        }
+def _cell(level: int) -> Column:
+    """The id of a station's cell: its three whole coordinates in one number."""
+    per_axis = 2 * 4**level
+    x, y, z = (
+        F.least(F.floor((F.col(a) + 1) * 4**level), F.lit(per_axis - 1)).cast("long") for a in _AXES
     )
+    return (x * per_axis + y) * per_axis + z
+
+
+def _occupied(stations: DataFrame, level: int) -> DataFrame:
+    """The cells of a level that hold stations: box, number and parent cell."""
+    parent = _cell(level - 1) if level else F.lit(0).cast("long")
+    box = [f(a).alias(f"{name}_{a}") for a in _AXES for name, f in (("lo", F.min), ("hi", F.max))]
+    return stations.groupBy(parent.alias("parent"), _cell(level).alias("cell")).agg(F.count(F.lit(1)).alias("n"), *box)
 
 
-def _neighbourhood(df: DataFrame) -> DataFrame:
-    offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c")) for a, b, c in _OFFSETS])
-    return df.select("*", F.explode(offsets).alias("o")).select(
-        "loc_lat",
-        "loc_lon",
-        "kmax",
-        (F.col("cx") + F.col("o.a")).alias("cx"),
-        (F.col("cy") + F.col("o.b")).alias("cy"),
-        (F.col("cz") + F.col("o.c")).alias("cz"),
+def _distances(cells: DataFrame) -> DataFrame:
+    """Adds how near and how far a cell's stations can be, as chords."""
+    def chord(parts: list[Column]) -> Column:
+        return F.sqrt(reduce(lambda a, b: a + b, [p * p for p in parts]))
+
+    near = [F.greatest(F.col(f"lo_{a}") - F.col(a), F.col(a) - F.col(f"hi_{a}"), F.lit(0.0)) for a in _AXES]
+    far = [F.greatest(F.abs(F.col(a) - F.col(f"lo_{a}")), F.abs(F.col(a) - F.col(f"hi_{a}"))) for a in _AXES]
+    return cells.withColumns({"near": chord(near), "far": chord(far)})
+
+
+def _within_reach(cells: DataFrame) -> DataFrame:
+    """Drops a point's cells that lie beyond k stations found elsewhere."""
+    point = Window.partitionBy("loc_lat", "loc_lon")
+    upto = F.sum("n").over(point.orderBy("far", *_CELL).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    bound = F.min(F.when(F.col("upto") >= F.col("kmax"), F.col("far"))).over(point)
+    return (
+        cells.withColumn("upto", upto).withColumn("bound", bound)
+        .where(F.col("bound").isNull() | (F.col("near") <= F.col("bound") + _SLACK))
+        .drop("upto", "bound")
     )
 
 
+def candidate_cells(locations: DataFrame, stations: DataFrame) -> DataFrame:
+    """The cells that can hold the ``kmax`` nearest stations of each location.
+
+    Both tables have unit vectors x, y, z. Returns the locations' columns with
+    the cells' level, id and number of stations ``n``."""
+    columns = [*locations.columns, *_CELL, "n", "near", "far"]
+    # At most eight cells cover the sphere, so the first level is broadcast.
+    top = F.broadcast(_occupied(stations, 0))
+    found = locations.withColumn("parent", F.lit(0).cast("long")).join(top, "parent").withColumn("level", F.lit(0))
+    cells = _within_reach(_distances(found).select(*columns)).checkpoint()
+    for level in range(1, LEVELS):
+        is_open = (F.col("level") == level - 1) & (F.col("n") > FEW_STATIONS)
+        opened = cells.where(is_open)
+        if opened.isEmpty():
+            break
+        inner = opened.select(*locations.columns, F.col("cell").alias("parent")).join(_occupied(stations, level), "parent")
+        inner = _distances(inner.withColumn("level", F.lit(level))).select(*columns)
+        cells = _within_reach(cells.where(~is_open).unionByName(inner)).checkpoint()
+    return cells.drop("near", "far")
+
+
 def k_nearest(points: DataFrame, stations: DataFrame, payload: tuple[str, ...] = ()) -> DataFrame:
     """For each row of ``points`` (lat, lon, k and any other columns), its k
     nearest ``stations`` (station, lat, lon and ``payload`` columns).
@@ -69,54 +102,31 @@ def k_nearest(points: DataFrame, stations: DataFrame, payload: tuple[str, ...] =
     the order is by that rounded distance, ties by station. Returns the
     point's columns with rank, station, the payload and distance_km.
     """
-    locs = (
-        points.groupBy(F.col("lat").alias("lat"), F.col("lon").alias("lon"))
-        .agg(F.max("k").alias("kmax"))
-        .withColumnRenamed("lat", "loc_lat")
-        .withColumnRenamed("lon", "loc_lon")
+    x, y, z = unit_vector(F.col("loc_lat"), F.col("loc_lon"))
+    locations = (
+        points.groupBy(F.col("lat").alias("loc_lat"), F.col("lon").alias("loc_lon")).agg(F.max("k").alias("kmax"))
+        .withColumns({"x": x, "y": y, "z": z}).checkpoint()
     )
-    # The candidate stations are read in every round; materialise them once.
-    st = stations.select("station", F.col("lat").alias("st_lat"), F.col("lon").alias("st_lon"), *payload).checkpoint()
-
-    pending = locs.checkpoint()
-    settled: list[DataFrame] = []
-    side = FINEST_SIDE
-    while True:
-        last = side >= 2.0
-        here = _neighbourhood(_cells(pending.withColumns({"lat": F.col("loc_lat"), "lon": F.col("loc_lon")}), side))
-        st_cells = _cells(st.withColumns({"lat": F.col("st_lat"), "lon": F.col("st_lon")}), side).drop("lat", "lon")
-        cand = here.join(st_cells, ["cx", "cy", "cz"]).withColumn(
-            "distance_km",
-            F.round(haversine_km(F.col("loc_lat"), F.col("loc_lon"), F.col("st_lat"), F.col("st_lon")), 2),
-        )
-        by_loc = Window.partitionBy("loc_lat", "loc_lon").orderBy("distance_km", "station")
-        top = cand.withColumn("rank", F.row_number().over(by_loc).cast("int")).where(F.col("rank") <= F.col("kmax"))
-        if last:
-            settled.append(top)
-            break
-        bound = _chord_km(side) - 0.005
-        summary = top.groupBy("loc_lat", "loc_lon").agg(
-            F.count(F.lit(1)).alias("found"), F.max("distance_km").alias("kth")
-        )
-        assessed = (
-            pending.join(summary, ["loc_lat", "loc_lon"], "left")
-            .withColumn("certain", F.coalesce((F.col("found") >= F.col("kmax")) & (F.col("kth") < bound), F.lit(False)))
-            .drop("found", "kth")
-            .checkpoint()
-        )
-        certain = assessed.where(F.col("certain")).select("loc_lat", "loc_lon")
-        settled.append(top.join(certain, ["loc_lat", "loc_lon"], "left_semi"))
-        pending = assessed.where(~F.col("certain")).drop("certain")
-        if pending.isEmpty():
-            break
-        side = min(side * GROWTH, 2.0)
-
-    found = settled[0]
-    for part in settled[1:]:
-        found = found.unionByName(part)
-    found = found.select("loc_lat", "loc_lon", "rank", "station", *payload, "distance_km")
-    joined = points.join(
-        found,
-        (points["lat"] == found["loc_lat"]) & (points["lon"] == found["loc_lon"]),
-    ).where(F.col("rank") <= F.col("k"))
-    return joined.drop("loc_lat", "loc_lon")
+    most = locations.agg(F.max("kmax")).first()[0] or 0
+    # Of stations in one place, only the first by name can be among the nearest.
+    place = Window.partitionBy("lat", "lon").orderBy("station")
+    x, y, z = unit_vector(F.col("lat"), F.col("lon"))
+    placed = (
+        stations.select("station", "lat", "lon", *payload).where("lat is not null and lon is not null")
+        .withColumn("_turn", F.row_number().over(place)).where(F.col("_turn") <= most).drop("_turn")
+        .withColumns({"x": x, "y": y, "z": z}).checkpoint()
+    )
+    cells = candidate_cells(locations, placed).select("loc_lat", "loc_lon", "kmax", *_CELL)
+    ids = F.array(*[F.struct(F.lit(i).alias("level"), _cell(i).alias("cell")) for i in range(LEVELS)])
+    inside = placed.select(
+        "station", F.col("lat").alias("st_lat"), F.col("lon").alias("st_lon"), *payload, F.inline(ids))
+    distance = F.round(haversine_km(F.col("loc_lat"), F.col("loc_lon"), F.col("st_lat"), F.col("st_lon")), 2)
+    nearest_first = Window.partitionBy("loc_lat", "loc_lon").orderBy("distance_km", "station")
+    found = (
+        cells.join(inside, _CELL).withColumn("distance_km", distance)
+        .withColumn("rank", F.row_number().over(nearest_first).cast("int"))
+        .where((F.col("rank") <= most) & (F.col("rank") <= F.col("kmax")))
+        .select("loc_lat", "loc_lon", "rank", "station", *payload, "distance_km")
+    )
+    same_place = (points["lat"] == found["loc_lat"]) & (points["lon"] == found["loc_lon"])
+    return points.join(found, same_place).where(F.col("rank") <= F.col("k")).drop("loc_lat", "loc_lon")

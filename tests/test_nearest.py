@@ -5,8 +5,8 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from aerogauge.functions.geo import haversine_km
-from aerogauge.operators.nearest import k_nearest
+from aerogauge.functions.geo import haversine_km, unit_vector
+from aerogauge.operators.nearest import candidate_cells, k_nearest
 
 
 def _brute(points, stations):
@@ -46,3 +46,35 @@ def test_matches_all_pairs_on_sample_points(spark, data_dir):
         (F.col("lon") - 0.2).alias("lon"),
     ).where(F.col("lat").between(-90, 90))
     assert _grid(points, stations) == _brute(points, stations)
+
+
+def _scattered(spark, n, seed):
+    """Places made up for the test: a third in one dense city, a few far away."""
+    city = F.col("id") % 3 == 0
+    return spark.range(n).select(
+        "id",
+        F.when(city, 19 + F.rand(seed) / 50).otherwise(F.rand(seed + 1) * 170 - 85).alias("lat"),
+        F.when(city, 72.8 + F.rand(seed + 2) / 50).otherwise(F.rand(seed + 3) * 360 - 180).alias("lon"),
+    ).checkpoint()
+
+
+def test_candidates_stay_few_as_points_and_stations_grow(spark):
+    per_point = []
+    for n in (3_000, 30_000):
+        stations = _scattered(spark, n, 1).withColumn("station", F.concat(F.lit("s"), "id"))
+        points = _scattered(spark, n, 9).select(F.col("id").alias("point_id"), "lat", "lon", F.lit(3).alias("k"))
+        if n == 3_000:
+            assert _grid(points, stations) == _brute(points, stations)
+        vector = dict(zip("xyz", unit_vector(F.col("lat"), F.col("lon"))))
+        locations = points.withColumns(vector).select(
+            F.col("lat").alias("loc_lat"), F.col("lon").alias("loc_lon"), F.col("k").alias("kmax"), "x", "y", "z")
+        cells = candidate_cells(locations, stations.withColumns(vector))
+        per_point.append(cells.agg(F.sum("n")).first()[0] / n)
+    assert max(per_point) < 30 and per_point[1] < 1.5 * per_point[0], per_point
+
+
+def test_many_stations_in_one_place(spark):
+    stations = spark.range(500).select(F.format_string("s%03d", "id").alias("station"), F.lit(10.0).alias("lat"), F.lit(20.0).alias("lon"))
+    points = spark.createDataFrame([(1, 10.0, 20.0, 2), (2, -10.0, -160.0, 3)], "point_id long, lat double, lon double, k int")
+    assert _grid(points, stations) == _brute(points, stations)
+    assert _grid(points, stations.limit(0)) == _grid(points.limit(0), stations) == []
