@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerogauge import rules
@@ -11,18 +11,21 @@ from aerogauge.functions.geo import valid_point
 from aerogauge.operators.nearest import k_nearest
 
 
-def validate_points(points: DataFrame, thresholds: rules.Thresholds = rules.DEFAULTS) -> DataFrame:
-    """Accept or refuse each request by its coordinates and result count."""
-    good_point = valid_point(F.col("lat"), F.col("lon"))
+def _refusal(thresholds: rules.Thresholds) -> Column:
+    """Why a request is refused, or null if it is accepted."""
     k = F.col("max_results")
     good_k = k.isNull() | k.between(1, thresholds.max_neighbours)
-    reason = F.when(~good_point, "bad_coordinates").when(~good_k, "bad_limit")
-    return points.select("point_id", (good_point & good_k).alias("accepted"), reason.alias("reason"))
+    return F.when(~valid_point(F.col("lat"), F.col("lon")), "bad_coordinates").when(~good_k, "bad_limit")
+
+
+def validate_points(points: DataFrame, thresholds: rules.Thresholds = rules.DEFAULTS) -> DataFrame:
+    """Accept or refuse each request by its coordinates and result count."""
+    reason = _refusal(thresholds)
+    return points.select("point_id", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
 def accepted_points(points: DataFrame, thresholds: rules.Thresholds = rules.DEFAULTS) -> DataFrame:
-    checked = validate_points(points, thresholds).where(F.col("accepted"))
-    return points.join(checked.select("point_id"), "point_id", "left_semi").select(
+    return points.where(_refusal(thresholds).isNull()).select(
         "point_id", "lat", "lon", F.coalesce("max_results", F.lit(thresholds.default_neighbours)).alias("k")
     )
 
