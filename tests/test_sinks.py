@@ -1,5 +1,6 @@
 """Insert-if-absent and keyed upsert laws on stored tables."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -41,6 +42,17 @@ def test_keyed_upsert_last_write_wins(spark):
     assert plan.where(F.col("updated_at").isNotNull()).count() == 1
 
 
+def test_one_batch_is_read_without_a_shuffle(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path / "t"), ["k"])
+    table.upsert(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"))
+    long_ago = dt.datetime(2020, 1, 1)
+    assert "Exchange" not in table.changed(long_ago)._jdf.queryExecution().executedPlan().toString()
+    assert table.count() == table.changed(long_ago).count() == 2
+    table.upsert(spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string"))
+    assert table.count() == 3
+    assert sorted((r.k, r.v) for r in table.changed(long_ago).collect()) == [(1, "a"), (2, "c"), (3, "d")]
+
+
 def test_replica_cursor_rules(spark):
     import datetime as dt
 
