@@ -35,11 +35,12 @@ def window_ends(ts_col: str, window_hours: int) -> F.Column:
 def window_counts(readings: DataFrame, thresholds: rules.Thresholds = rules.DEFAULTS) -> DataFrame:
     """Distinct reading times per (station, window_end), for windows open or closed.
 
-    Readings first shrink to distinct (station, ts) with a map-side combine;
-    only those few rows fan out into their windows, so the second
-    aggregation sees at most window_hours rows per station-hour.
+    Readings first shrink to distinct (station, ts) with a map-side combine.
+    Those few rows are dealt by station before they fan out: a station's hours
+    share their windows, so a task counts about as many windows as it has hours
+    and the fanned-out rows are never shuffled.
     """
-    hours = readings.select("station", "ts").distinct()
+    hours = readings.select("station", "ts").distinct().repartition("station")
     ends = hours.select("station", F.explode(window_ends("ts", thresholds.window_hours)).alias("window_end"))
     return ends.groupBy("station", "window_end").agg(F.count(F.lit(1)).cast("int").alias("hours_reported"))
 

@@ -6,7 +6,7 @@ import pytest
 
 from aerogauge.operators.aqi import station_aqi_hourly
 from aerogauge.operators.clean import clean_readings
-from aerogauge.operators.completeness import completeness_24h
+from aerogauge.operators.completeness import completeness_24h, window_counts
 from aerogauge.operators.sensors import jump_detection, stuck_detection
 from tests.helpers import envelopes, reading
 
@@ -151,3 +151,10 @@ def test_flag_trend_counts_each_flag_per_day(spark):
     stored = first_write_wins(validate_readings(envelopes(spark, rows)))
     got = {(r.flag, str(r.day)): (r.n, r.readings) for r in station_flag_trend(stored).collect()}
     assert got == {("NA", "2026-03-01"): (1, 3), ("UNPARSEABLE", "2026-03-01"): (1, 3)}
+
+
+def test_completeness_never_shuffles_its_windows(spark):
+    clean = clean_readings(envelopes(spark, [reading(h, "S", "PM10", h, "40") for h in range(3)]))
+    plan = window_counts(clean)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("window_end" in line for line in shuffles)
