@@ -8,6 +8,7 @@ from aerogauge.operators.aqi import station_aqi_hourly
 from aerogauge.operators.clean import clean_readings
 from aerogauge.operators.completeness import completeness_24h, window_counts
 from aerogauge.operators.sensors import jump_detection, stuck_detection
+from aerogauge.plans.readings import flag_counts
 from tests.helpers import envelopes, reading
 
 
@@ -158,3 +159,10 @@ def test_completeness_never_shuffles_its_windows(spark):
     plan = window_counts(clean)._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line]
     assert shuffles and not any("window_end" in line for line in shuffles)
+
+
+def test_flag_counts_read_only_what_they_count(spark, tmp_path):
+    envelopes(spark, [reading(1, "S", "PM10", 1, "NA")]).write.parquet(str(tmp_path / "envelopes.parquet"))
+    counts = flag_counts(spark, str(tmp_path))
+    assert "city" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in counts.collect()] == [("S", "NA", 1)]
