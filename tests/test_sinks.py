@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aerogauge.operators.validate import first_write_wins, validate_readings
 from aerogauge.sinks.store import ReadingsTable, UpsertTable, keyed_upsert
-from tests.helpers import envelope, envelopes
+from tests.helpers import envelope, envelopes, reading
 
 
 def _batch(spark, rows):
@@ -88,6 +88,23 @@ def test_backfill_then_reports_read_stored_tables(spark, data_dir):
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
 
 
+def test_tables_from_shared_readings_are_equal_and_shuffle_nothing_again(spark):
+    from aerogauge.operators.clean import clean_readings, readings_per_time
+    from aerogauge.plans.gold import gold_from_clean
+
+    # Every reading comes twice, once revised; the last hour has no value.
+    rows = [reading(2 * h + again, "A", p, h, "NA" if h == 30 else str(40 + 200 * (h % 7 == 0) + again))
+            for p in ("PM10", "NO2") for h in range(31) for again in (0, 1)]
+    clean = clean_readings(envelopes(spark, rows))
+    times = readings_per_time(clean).repartition("station").persist()
+    shared, plain = gold_from_clean(clean, times=times), gold_from_clean(clean).as_dict()
+    for name, df in shared.as_dict().items():
+        assert sorted(map(repr, df.collect())) == sorted(map(repr, plain[name].collect())) != []
+    for df in (shared.jumps, shared.stuck):
+        assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+    times.unpersist()
+
+
 def test_writers_never_overwrite_each_other(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path / "t"), ["k"])
     rows = lambda *r: spark.createDataFrame(list(r), "k int, v string")
