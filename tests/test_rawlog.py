@@ -7,7 +7,7 @@ import tempfile
 from aerogauge import schemas
 from aerogauge.operators.validate import validate_readings
 from aerogauge.sinks import rawlog
-from tests.helpers import raw
+from tests.helpers import envelope, raw
 
 
 def _page(spark, poll_id, fetched, records):
@@ -61,3 +61,13 @@ def test_a_poll_reads_only_the_dates_it_lists(spark, tmp_path):
     assert new.count() == 0
     plan = new._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [event_date" in plan or "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_an_adopted_log_is_written_by_the_tasks_that_read_it(spark, tmp_path):
+    log = str(tmp_path / "log")
+    rows = [envelope(n, last_update=f"0{5 + n % 2}-03-2026 03:00:00") for n in range(8)]
+    rawlog.adopt(spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), schemas.ENVELOPE), log)
+    assert sorted(r.log_offset for r in rawlog.read_log(spark, log).collect()) == list(range(8))
+    # Four tasks with two dates each; no date's rows meet in one task.
+    assert len(spark.read.parquet(log).inputFiles()) == 8
+    assert spark.conf.get(rawlog.OPEN_FILES) == "0"
